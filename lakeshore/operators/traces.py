@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from lakeshore import session
 from lakeshore.functions.text import strip_ws
 from lakeshore.operators.ranking import global_row_number
 
@@ -71,6 +72,31 @@ def with_day(traces: DataFrame) -> DataFrame:
     return traces.withColumn("day", utc_day())
 
 
+def merge_traces(batch: DataFrame, table: str = "traces") -> list:
+    """Append the traces of `batch` not yet in the day-partitioned trace table; each trace is
+    kept once however often it is exported. Only the day partitions the batch touches are
+    read for the check. Returns the days that received traces."""
+    spark = batch.sparkSession
+    new = with_day(unique_traces(batch))
+    days = [r["day"] for r in new.select("day").distinct().collect()]
+    if not days:
+        return []
+    if session.table_exists(spark, table):
+        spark.sql(f"REFRESH TABLE {session.qualified(table)}")
+        existing = (spark.table(session.qualified(table)).filter(F.col("day").isin(days))
+                    .select("day", "trace_id"))
+        new = new.join(existing, ["day", "trace_id"], "left_anti")
+    session.append_table(new, table, partition_by=["day"])
+    return days
+
+
+def hourly_status(unique: DataFrame) -> DataFrame:
+    """Calls and mean duration per UTC hour window, trace name and status (one row per trace
+    in the input)."""
+    return (unique.groupBy(utc_hour_start().alias("window_start"), trace_name().alias("trace_name"), "status")
+            .agg(F.count(F.lit(1)).alias("calls"), F.avg("duration_ms").alias("avg_duration_ms")))
+
+
 def latency_percentiles(traces: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Exact counts and approximate p50/p95/p99 of duration per UTC day and trace name."""
     t = (unique_traces(traces, ["trace_id", "timestamp_ms", "duration_ms", "tags"])

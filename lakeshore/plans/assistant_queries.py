@@ -111,31 +111,13 @@ FROM (SELECT DISTINCT trace_id, timestamp_ms, run_id, inputs, outputs FROM trace
 """
 
 
-def merge_traces(batch: DataFrame, table: str = TRACE_TABLE) -> list:
-    """Append the traces of `batch` not yet in the day-partitioned trace table; each trace is
-    kept once however often it is exported. Only the day partitions the batch touches are
-    read for the check. Returns the days that received traces."""
-    spark = batch.sparkSession
-    new = tr.with_day(tr.unique_traces(batch))
-    days = [r["day"] for r in new.select("day").distinct().collect()]
-    if not days:
-        return []
-    if session.table_exists(spark, table):
-        spark.sql(f"REFRESH TABLE {session.qualified(table)}")
-        existing = (spark.table(session.qualified(table)).filter(F.col("day").isin(days))
-                    .select("day", "trace_id"))
-        new = new.join(existing, ["day", "trace_id"], "left_anti")
-    session.append_table(new, table, partition_by=["day"])
-    return days
-
-
 def trace_load(spark: SparkSession, data_dir: str, table: str = TRACE_TABLE, reset: bool = True) -> DataFrame:
     """Load exported traces into the day-partitioned trace table, each trace once."""
     if reset:
         session.drop_table(spark, table)
         session.overwrite_table(tr.with_day(tr.unique_traces(_traces(spark, data_dir))).limit(0), table,
                                 partition_by=["day"])
-    merge_traces(_traces(spark, data_dir), table)
+    tr.merge_traces(_traces(spark, data_dir), table)
     spark.sql(f"REFRESH TABLE {session.qualified(table)}")
     cols = [c for c in _traces(spark, data_dir).columns] + ["day"]
     return spark.table(session.qualified(table)).select(*cols)
