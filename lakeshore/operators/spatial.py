@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lakeshore import session
 from lakeshore.functions import geometry as geo
 from lakeshore.functions.wkt import parse_wkt, segments
 
@@ -120,6 +121,7 @@ def nearest_points(points: DataFrame, x: float, y: float, k: int, id_col: str =
     cand = (points.filter(g["valid"] & (g["kind"] == "point"))
             .select(F.col(id_col).cast("bigint").alias("feature_id"),
                     geo.st_distance_xy(px, py, F.lit(float(x)), F.lit(float(y))).alias("distance")))
+    session.ship_library(points.sparkSession)
     local = cand.mapInPandas(_local_top_k(k), "feature_id bigint, distance double")
     top = local.distinct().orderBy("distance", "feature_id").limit(k)
     # At most k rows remain, so numbering them in one partition is cheap.
