@@ -36,24 +36,29 @@ def unique_traces(traces: DataFrame, columns: list[str] | None = None) -> DataFr
     return traces.select(*cols).dropDuplicates(["trace_id"])
 
 
-def trace_name(tags: Column = F.col("tags")) -> Column:
-    return F.try_element_at(tags, F.lit("trace_name"))
+def trace_name(tags: Column | None = None) -> Column:
+    """The `trace_name` tag (NULL when missing)."""
+    return F.try_element_at(F.col("tags") if tags is None else tags, F.lit("trace_name"))
 
 
-def utc_day(ms: Column = F.col("timestamp_ms")) -> Column:
+def utc_day(ms: Column | None = None) -> Column:
+    """UTC calendar day of an epoch-milliseconds column (default `timestamp_ms`)."""
+    ms = F.col("timestamp_ms") if ms is None else ms
     return F.date_from_unix_date(F.floor(ms / MS_PER_DAY).cast("int"))
 
 
-def utc_hour_start(ms: Column = F.col("timestamp_ms")) -> Column:
+def utc_hour_start(ms: Column | None = None) -> Column:
+    """Start of the UTC hour of an epoch-milliseconds column (default `timestamp_ms`)."""
+    ms = F.col("timestamp_ms") if ms is None else ms
     return F.timestamp_millis(F.floor(ms / MS_PER_HOUR) * MS_PER_HOUR)
 
 
-def request_fields(inputs: Column = F.col("inputs")) -> Column:
+def request_fields(inputs: Column | None = None) -> Column:
     """The request's customer_name and user_instructions from its inputs JSON object."""
-    return F.from_json(inputs, REQUEST_DDL)
+    return F.from_json(F.col("inputs") if inputs is None else inputs, REQUEST_DDL)
 
 
-def customer_name(inputs: Column = F.col("inputs")) -> Column:
+def customer_name(inputs: Column | None = None) -> Column:
     return request_fields(inputs)["customer_name"]
 
 
