@@ -94,3 +94,13 @@ def intersects(line_rings, poly_rings):
         return True
     segs = list(zip(verts, verts[1:]))
     return any(_segments_meet(a, b, c, d) for a, b in segs for c, d in _edges(poly_rings))
+
+
+def box(rings):
+    xs = [v[0] for r in rings for v in r]
+    ys = [v[1] for r in rings for v in r]
+    return min(xs), min(ys), max(xs), max(ys)
+
+
+def boxes_touch(a, b):
+    return a[0] <= b[2] and b[0] <= a[2] and a[1] <= b[3] and b[1] <= a[3]
