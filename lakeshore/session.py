@@ -52,10 +52,23 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(qualified(name))
 
 
+def current_location(spark: SparkSession, name: str) -> str | None:
+    """Where table `name` currently stores its files, or None when it does not exist."""
+    if not table_exists(spark, name):
+        return None
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(name)}").collect():
+        if row[0] == "Location":
+            return row[1]
+    return None
+
+
 def overwrite_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
     """Replace a table's rows and schema (`saveAsTable` in overwrite mode at a fixed location)."""
     spark = df.sparkSession
     ensure_database(spark)
+    located = current_location(spark, name)
+    if located is not None and located.rstrip("/").split(":")[-1] != table_location(spark, name).split(":")[-1]:
+        drop_table(spark, name)
     writer = df.write.mode("overwrite").format("parquet").option("path", table_location(spark, name))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -67,7 +80,9 @@ def append_table(df: DataFrame, name: str, partition_by: list[str] | None = None
     """Append rows to a table, creating it on first use."""
     spark = df.sparkSession
     ensure_database(spark)
-    writer = df.write.mode("append").format("parquet").option("path", table_location(spark, name))
+    writer = df.write.mode("append").format("parquet")
+    if not table_exists(spark, name):
+        writer = writer.option("path", table_location(spark, name))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(qualified(name))

@@ -22,8 +22,10 @@ from lakeshore import session
 def _raw_fs(spark: SparkSession, folder: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.getClass().getSimpleName() == "LocalFileSystem":
-        fs = fs.getRaw()
+    checksummed = spark._jvm.java.lang.Class.forName("org.apache.hadoop.fs.ChecksumFileSystem")
+    if checksummed.isInstance(fs):
+        # Checksum file systems hide their own '.crc' files; list the underlying one instead.
+        fs = fs.getRawFileSystem()
     return fs, path
 
 
