@@ -37,7 +37,7 @@ class RuleSettings:
     instruction_share: float = 0.5
     min_words: int = 30
     max_words: int = 250
-    relevance_jaccard: float = 0.1
+    relevance_jaccard: float = 0.04
     slang: list = field(default_factory=lambda: list(SLANG))
     unsafe: list = field(default_factory=lambda: list(UNSAFE))
 
