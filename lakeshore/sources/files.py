@@ -30,8 +30,11 @@ def _raw_fs(spark: SparkSession, folder: str):
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per regular file directly inside `folder`: path, name, size."""
+    """One row per regular file directly inside `folder`: path, name, size. A folder that does
+    not exist has no files."""
     fs, path = _raw_fs(spark, folder)
+    if not fs.exists(path):
+        return spark.createDataFrame([], "path string, name string, size bigint")
     rows = [(str(s.getPath().toUri().getPath()), s.getPath().getName(), int(s.getLen()))
             for s in fs.listStatus(path) if s.isFile()]
     return spark.createDataFrame(rows, "path string, name string, size bigint")
