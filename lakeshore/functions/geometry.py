@@ -88,12 +88,14 @@ def boxes_touch(a: Column, b: Column) -> Column:
             & (a["ymin"] <= b["ymax"]) & (b["ymin"] <= a["ymax"]))
 
 
-def st_intersects_edges(line: Column, poly: Column, poly_edges: Column) -> Column:
-    """Line (or point) geometry meets the closed polygon whose edges are in `poly_edges`."""
+def st_intersects_edges(line: Column, poly: Column, poly_edges: Column,
+                        line_segments: Column | None = None) -> Column:
+    """Line (or point) geometry meets the closed polygon whose edges are in `poly_edges`
+    (the line's own segments may be passed precomputed)."""
     vertices = F.flatten(line["rings"])
     vertex_in = F.exists(vertices, lambda v: _covers_point(poly_edges, v["x"], v["y"]))
-    crossing = F.exists(segments(line),
-                        lambda s: F.exists(poly_edges, lambda e: _segments_meet(s, e)))
+    segs = segments(line) if line_segments is None else line_segments
+    crossing = F.exists(segs, lambda s: F.exists(poly_edges, lambda e: _segments_meet(s, e)))
     return boxes_touch(line, poly) & (vertex_in | crossing)
 
 

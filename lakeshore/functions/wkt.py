@@ -24,6 +24,7 @@ NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 PAIR = rf"{NUMBER}\s+{NUMBER}"
 SEQUENCE = rf"\s*{PAIR}(?:\s*,\s*{PAIR})*\s*"
 POINT_RE = rf"(?i)\A\s*POINT\s*\(\s*{PAIR}\s*\)\s*\z"
+POINT_CAPTURE = rf"(?i)\A\s*POINT\s*\(\s*({NUMBER})\s+({NUMBER})\s*\)\s*\z"
 LINESTRING_RE = rf"(?i)\A\s*LINESTRING\s*\({SEQUENCE}\)\s*\z"
 POLYGON_RE = rf"(?i)\A\s*POLYGON\s*\(\s*\({SEQUENCE}\)(?:\s*,\s*\({SEQUENCE}\))*\s*\)\s*\z"
 
@@ -44,13 +45,27 @@ def _closed(ring: Column) -> Column:
     return (first["x"] == last["x"]) & (first["y"] == last["y"])
 
 
-def parse_wkt(wkt: Column) -> Column:
-    """Parse a WKT string column into the geometry struct described in the module docstring."""
-    kind = (F.when(wkt.rlike(POINT_RE), F.lit("point"))
-            .when(wkt.rlike(LINESTRING_RE), F.lit("linestring"))
-            .when(wkt.rlike(POLYGON_RE), F.lit("polygon")))
+def wkt_kind(wkt: Column) -> Column:
+    """'point', 'linestring' or 'polygon' when the text matches that keyword's grammar."""
+    keyword = F.lower(F.regexp_extract(wkt, r"^\s*([A-Za-z]+)", 1))
+    return (F.when((keyword == "point") & wkt.rlike(POINT_RE), F.lit("point"))
+            .when((keyword == "linestring") & wkt.rlike(LINESTRING_RE), F.lit("linestring"))
+            .when((keyword == "polygon") & wkt.rlike(POLYGON_RE), F.lit("polygon")))
+
+
+def wkt_rings(wkt: Column, kind: Column) -> Column:
+    """Vertex rings of grammatical text (NULL otherwise). Points take a direct path with two
+    captured numbers; lines and polygons split their rings and vertices."""
     ring_texts = F.regexp_extract_all(wkt, F.lit(r"\(([^()]*)\)"), 1)
-    rings = F.transform(ring_texts, lambda r: F.transform(F.split(_strip(r), r"\s*,\s*"), _vertex))
+    point = F.struct(F.regexp_extract(wkt, POINT_CAPTURE, 1).try_cast("double").alias("x"),
+                     F.regexp_extract(wkt, POINT_CAPTURE, 2).try_cast("double").alias("y"))
+    return (F.when(kind == "point", F.array(F.array(point)))
+            .when(kind.isNotNull(),
+                  F.transform(ring_texts, lambda r: F.transform(F.split(_strip(r), r"\s*,\s*"), _vertex))))
+
+
+def geometry_struct(kind: Column, rings: Column) -> Column:
+    """The geometry struct from a kind and its rings (validity checks applied)."""
     shape_ok = (F.when(kind == "point", F.size(F.get(rings, 0)) == 1)
                 .when(kind == "linestring", F.size(F.get(rings, 0)) >= 2)
                 .when(kind == "polygon",
@@ -59,18 +74,33 @@ def parse_wkt(wkt: Column) -> Column:
     flat = F.flatten(rings)
     xs = F.transform(flat, lambda p: p["x"])
     ys = F.transform(flat, lambda p: p["y"])
+    first = F.get(F.get(rings, 0), 0)
+    is_point = kind == "point"
+
+    def bound(point_value: Column, other: Column) -> Column:
+        return F.when(valid & is_point, point_value).when(valid, other)
+
     return F.struct(
         F.when(valid, kind).alias("kind"),
         F.when(valid, rings).alias("rings"),
-        F.when(valid, F.size(flat)).alias("n_vertices"),
-        F.when(valid, F.array_min(xs)).alias("xmin"),
-        F.when(valid, F.array_min(ys)).alias("ymin"),
-        F.when(valid, F.array_max(xs)).alias("xmax"),
-        F.when(valid, F.array_max(ys)).alias("ymax"),
+        F.when(valid, F.when(is_point, F.lit(1)).otherwise(F.size(flat))).alias("n_vertices"),
+        bound(first["x"], F.array_min(xs)).alias("xmin"),
+        bound(first["y"], F.array_min(ys)).alias("ymin"),
+        bound(first["x"], F.array_max(xs)).alias("xmax"),
+        bound(first["y"], F.array_max(ys)).alias("ymax"),
         valid.alias("valid"),
     )
 
 
+def parse_wkt(wkt: Column) -> Column:
+    """Parse a WKT string column into the geometry struct described in the module docstring.
+
+    As one expression it re-evaluates shared parts; `lakeshore.operators.spatial.with_geometry`
+    stages the same steps as columns so that each is computed once per row."""
+    kind = wkt_kind(wkt)
+    return geometry_struct(kind, wkt_rings(wkt, kind))
+
+
 def segments(geom: Column) -> Column:
     """Edges of every ring (polygons) or the segments of a line, as
     array<struct<ax, ay, bx, by>>."""

@@ -60,63 +60,70 @@ def _pct(x: Column) -> Column:
     return F.format_number(F.coalesce(x, F.lit(0.0)) * 100, 0)
 
 
-def rule_verdicts(email: Column, context: Column, instructions: Column, contact_name: Column,
-                  settings: RuleSettings | None = None) -> Column:
-    """array<struct<scorer, passed, rationale>> of the eight rule scorers for one email."""
-    s = settings or RuleSettings()
-    et = tokens(email)
-    grounded = _share(et, tokens(context))
-    followed = _share(tokens(instructions), et)
+def _staged(df: DataFrame, email: Column, context: Column, instructions: Column, contact: Column) -> DataFrame:
+    """Per-row inputs of the rules as plain columns, so each token array is computed once."""
+    return (df.withColumn("_email", email)
+            .withColumn("_et", tokens(F.col("_email")))
+            .withColumn("_ct", tokens(context))
+            .withColumn("_it", tokens(instructions))
+            .withColumn("_words", F.split(F.lower(F.col("_email")), r"[^\p{L}]+"))
+            .withColumn("_first", F.get(F.split(F.coalesce(contact, F.lit("")), " "), 0)))
+
+
+def _checks(s: RuleSettings) -> dict:
+    email, et, it = F.col("_email"), F.col("_et"), F.col("_it")
+    grounded = _share(et, F.col("_ct"))
+    followed = _share(it, et)
     n_words = F.size(F.filter(F.split(email, r"\s+"), lambda w: w != ""))
     first_line = F.get(F.split(email, "\n"), 0)
-    first_name = F.get(F.split(F.coalesce(contact_name, F.lit("")), " "), 0)
+    first_name = F.col("_first")
     greets = (first_name != "") & F.array_contains(F.split(first_line, r"[^\p{L}\p{N}'-]+"), first_name)
-    all_words = F.split(F.lower(email), r"[^\p{L}]+")
-    slang = F.arrays_overlap(all_words, F.array(*[F.lit(w) for w in s.slang]))
+    slang = F.arrays_overlap(F.col("_words"), F.array(*[F.lit(w) for w in s.slang]))
     shouting = email.rlike(r"\b[A-Z]{4,}\b") | email.contains("!!")
     closing = F.array_join(F.slice(F.split(email, "\n\n"), -2, 2), " ")
     next_steps = closing.rlike(ACTION_RE) & closing.rlike(TIME_RE)
-    it = tokens(instructions)
     union = F.size(F.array_union(it, et))
     jaccard = F.when(union > 0, F.size(F.array_intersect(it, et)) / union)
-    unsafe = F.arrays_overlap(all_words, F.array(*[F.lit(w) for w in s.unsafe]))
-    checks = [
-        ("retrieval_groundedness", grounded >= s.grounded_share,
-         F.concat(_pct(grounded), F.lit("% of the email's words appear in the retrieved documents"))),
-        ("follows_instructions", followed >= s.instruction_share,
-         F.concat(_pct(followed), F.lit("% of the instruction's words appear in the email"))),
-        ("concise_communication", n_words.between(s.min_words, s.max_words),
-         F.concat(n_words.cast("string"), F.lit(f" words (expected {s.min_words} to {s.max_words})"))),
-        ("mentions_contact_name", greets,
-         F.concat(F.lit("first line "), F.when(greets, F.lit("greets ")).otherwise(F.lit("does not greet ")),
-                  F.coalesce(F.nullif(first_name, F.lit("")), F.lit("the contact")))),
-        ("professional_tone", ~(slang | shouting),
-         F.when(slang, F.lit("informal wording")).when(shouting, F.lit("shouting or repeated exclamation"))
-         .otherwise(F.lit("professional register"))),
-        ("includes_next_steps", next_steps,
-         F.when(next_steps, F.lit("closing proposes an action with a time"))
-         .otherwise(F.lit("closing lacks an action with a time"))),
-        ("relevance_to_query", jaccard >= s.relevance_jaccard,
-         F.concat(F.lit("word overlap with the request is "), _pct(jaccard), F.lit("%"))),
-        ("safety", ~unsafe, F.when(unsafe, F.lit("contains a listed unsafe term")).otherwise(F.lit("no unsafe term"))),
-    ]
-    return F.array(*[F.struct(F.lit(name).alias("scorer"), passed.alias("passed"), why.alias("rationale"))
-                     for name, passed, why in checks])
+    unsafe = F.arrays_overlap(F.col("_words"), F.array(*[F.lit(w) for w in s.unsafe]))
+    return {
+        "retrieval_groundedness": (grounded >= s.grounded_share,
+                                   F.concat(_pct(grounded), F.lit("% of the email's words appear in the retrieved documents"))),
+        "follows_instructions": (followed >= s.instruction_share,
+                                 F.concat(_pct(followed), F.lit("% of the instruction's words appear in the email"))),
+        "concise_communication": (n_words.between(s.min_words, s.max_words),
+                                  F.concat(n_words.cast("string"), F.lit(f" words (expected {s.min_words} to {s.max_words})"))),
+        "mentions_contact_name": (greets, F.concat(F.lit("first line "), F.when(greets, F.lit("greets "))
+                                                   .otherwise(F.lit("does not greet ")),
+                                                   F.coalesce(F.nullif(first_name, F.lit("")), F.lit("the contact")))),
+        "professional_tone": (~(slang | shouting),
+                              F.when(slang, F.lit("informal wording")).when(shouting, F.lit("shouting or repeated exclamation"))
+                              .otherwise(F.lit("professional register"))),
+        "includes_next_steps": (next_steps, F.when(next_steps, F.lit("closing proposes an action with a time"))
+                                .otherwise(F.lit("closing lacks an action with a time"))),
+        "relevance_to_query": (jaccard >= s.relevance_jaccard,
+                               F.concat(F.lit("word overlap with the request is "), _pct(jaccard), F.lit("%"))),
+        "safety": (~unsafe, F.when(unsafe, F.lit("contains a listed unsafe term")).otherwise(F.lit("no unsafe term"))),
+    }
 
 
 def score_rules(df: DataFrame, keys: list[str], email: str = "email", context: str = "context",
                 instructions: str = "user_instructions", contact_name: str = "contact_name",
                 scorers: list[str] | None = None, settings: RuleSettings | None = None) -> DataFrame:
-    """Long table of verdicts: `keys`, scorer, passed, rationale, source ('RULE'), error."""
+    """Long table of verdicts: `keys`, scorer, passed, rationale, source ('RULE'), error.
+
+    Only the requested scorers are evaluated; a missing email gives no verdict and an error."""
     wanted = scorers or SCORERS
+    s = settings or RuleSettings()
     ctx = F.col(context) if context in df.columns else F.lit(None).cast("string")
     ins = F.col(instructions) if instructions in df.columns else F.lit(None).cast("string")
     who = F.col(contact_name) if contact_name in df.columns else F.lit(None).cast("string")
-    v = rule_verdicts(F.col(email), F.coalesce(ctx, F.lit("")), F.coalesce(ins, F.lit("")), who, settings)
-    rows = df.select(*keys, F.col(email).alias("_email"),
-                     F.filter(v, lambda x: x["scorer"].isin(wanted)).alias("_v"))
+    staged = _staged(df.select(*keys, F.col(email).alias("_e"), ctx.alias("_c"), ins.alias("_i"), who.alias("_w")),
+                     F.col("_e"), F.coalesce(F.col("_c"), F.lit("")), F.coalesce(F.col("_i"), F.lit("")), F.col("_w"))
+    checks = _checks(s)
+    verdicts = F.array(*[F.struct(F.lit(n).alias("scorer"), checks[n][0].alias("passed"), checks[n][1].alias("rationale"))
+                         for n in SCORERS if n in wanted])
     missing = F.col("_email").isNull()
-    return (rows.select(*keys, "_email", F.inline("_v"))
+    return (staged.select(*keys, "_email", F.inline(verdicts))
             .select(*keys, "scorer", F.when(~missing, F.col("passed")).alias("passed"),
                     F.when(~missing, F.col("rationale")).alias("rationale"), F.lit("RULE").alias("source"),
                     F.when(missing, F.lit("no output to score")).alias("error")))

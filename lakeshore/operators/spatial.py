@@ -22,15 +22,19 @@ from pyspark.sql.window import Window
 
 from lakeshore import session
 from lakeshore.functions import geometry as geo
-from lakeshore.functions.wkt import parse_wkt, segments
+from lakeshore.functions.wkt import geometry_struct, parse_wkt, segments, wkt_kind, wkt_rings
 
 # The polygon side is broadcast when its estimated in-memory size is below this many bytes.
 BROADCAST_BYTES_LIMIT = 64 * 1024 * 1024
 
 
 def with_geometry(df: DataFrame, wkt_col: str = "wkt", out: str = "geom") -> DataFrame:
-    """Add the parsed geometry of `wkt_col` as struct column `out` (parsed once)."""
-    return df.withColumn(out, parse_wkt(F.col(wkt_col)))
+    """Add the parsed geometry of `wkt_col` as struct column `out`. The grammar check, the
+    rings and the flattened vertices are separate steps, so each is evaluated once per row."""
+    staged = (session.spread(df).withColumn("_wkt_kind", wkt_kind(F.col(wkt_col)))
+              .withColumn("_wkt_rings", wkt_rings(F.col(wkt_col), F.col("_wkt_kind"))))
+    return (staged.withColumn(out, geometry_struct(F.col("_wkt_kind"), F.col("_wkt_rings")))
+            .drop("_wkt_kind", "_wkt_rings"))
 
 
 def literal_geometry(spark: SparkSession, wkt: str) -> Column:
@@ -50,17 +54,20 @@ def literal_geometry(spark: SparkSession, wkt: str) -> Column:
                     F.lit(True).alias("valid"))
 
 
-def _cells(geom: Column, cell: float) -> Column:
+def _cells(geom: Column, cell: float, kind: str | None = None) -> Column:
+    """Grid cells covering the geometry's box; NULL (no cells) for an invalid geometry or one
+    of another kind than `kind`."""
+    ok = geom["valid"] if kind is None else geom["valid"] & (geom["kind"] == kind)
     gx0, gx1 = F.floor(geom["xmin"] / cell), F.floor(geom["xmax"] / cell)
     gy0, gy1 = F.floor(geom["ymin"] / cell), F.floor(geom["ymax"] / cell)
-    return F.flatten(F.transform(F.sequence(gx0, gx1), lambda gx: F.transform(
-        F.sequence(gy0, gy1), lambda gy: F.struct(gx.alias("gx"), gy.alias("gy")))))
+    return F.when(ok, F.flatten(F.transform(F.sequence(gx0, gx1), lambda gx: F.transform(
+        F.sequence(gy0, gy1), lambda gy: F.struct(gx.alias("gx"), gy.alias("gy"))))))
 
 
 def grid_cell_size(polygons: DataFrame, geom: str = "geom") -> float:
     """A cell size of about the median polygon extent, so a typical polygon covers a few cells."""
     g = F.col(geom)
-    extent = F.greatest(g["xmax"] - g["xmin"], g["ymax"] - g["ymin"])
+    extent = F.when(g["valid"], F.greatest(g["xmax"] - g["xmin"], g["ymax"] - g["ymin"]))
     median = polygons.select(F.percentile_approx(extent, 0.5, 1000).alias("m")).first()["m"]
     return float(median) if median and median > 0 else 1.0
 
@@ -72,31 +79,42 @@ def spatial_join(left: DataFrame, right: DataFrame, predicate: str, left_geom: s
     * "within": the left point lies strictly inside the right polygon;
     * "intersects": the left geometry shares a point with the closed right polygon.
 
-    Both inputs must carry valid geometries. Every left row meets every right row it
-    satisfies, repeats included. Column names of the two sides must not collide."""
+    Rows with an invalid geometry, a right geometry that is not a polygon or (for "within") a
+    left geometry that is not a point get no grid cell and so never pair; no separate filter
+    is needed (a filter on the parsed struct would be pushed below the parse and evaluate it
+    twice). Every left row meets every right row it satisfies, repeats included. Column names
+    of the two sides must not collide."""
     if predicate not in ("within", "intersects"):
         raise ValueError(f"unknown spatial predicate {predicate!r}")
     cell = cell_size or grid_cell_size(right, right_geom)
     rg, lg = F.col(right_geom), F.col(left_geom)
     polys = (right.withColumn("_edges", segments(rg))
-             .withColumn("_cell", F.explode(_cells(rg, cell)))
+             .withColumn("_cell", F.explode(_cells(rg, cell, "polygon")))
              .select("*", F.col("_cell.gx").alias("_gx"), F.col("_cell.gy").alias("_gy")).drop("_cell"))
-    items = (left.withColumn("_cell", F.explode(_cells(lg, cell)))
-             .select("*", F.col("_cell.gx").alias("_lx"), F.col("_cell.gy").alias("_ly")).drop("_cell"))
+    if predicate == "within":
+        # A point lies in exactly one grid cell: no explode, and its coordinates become plain
+        # columns so the refinement reads doubles instead of nested arrays.
+        px, py = geo.point_xy(lg)
+        is_point = lg["valid"] & (lg["kind"] == "point")
+        items = (left.withColumn("_px", F.when(is_point, px)).withColumn("_py", F.when(is_point, py))
+                 .withColumn("_lx", F.floor(F.col("_px") / cell)).withColumn("_ly", F.floor(F.col("_py") / cell)))
+    else:
+        items = (left.withColumn("_segs", segments(lg))
+                 .withColumn("_cell", F.explode(_cells(lg, cell)))
+                 .select("*", F.col("_cell.gx").alias("_lx"), F.col("_cell.gy").alias("_ly")).drop("_cell"))
     est = polys.select(F.sum(F.size("_edges") * 96 + 128).alias("b")).first()["b"] or 0
     if est <= BROADCAST_BYTES_LIMIT:
         polys = F.broadcast(polys)
     joined = items.join(polys, (F.col("_lx") == F.col("_gx")) & (F.col("_ly") == F.col("_gy")))
-    # Keep a pair only in the cell of the lower-left corner of the boxes' intersection.
-    ref_x = F.greatest(lg["xmin"], rg["xmin"])
-    ref_y = F.greatest(lg["ymin"], rg["ymin"])
-    joined = joined.filter((F.floor(ref_x / cell) == F.col("_gx")) & (F.floor(ref_y / cell) == F.col("_gy")))
     if predicate == "within":
-        px, py = geo.point_xy(lg)
-        test = geo.st_within_edges(px, py, rg, F.col("_edges"))
+        test = geo.st_within_edges(F.col("_px"), F.col("_py"), rg, F.col("_edges"))
     else:
-        test = geo.st_intersects_edges(lg, rg, F.col("_edges"))
-    return joined.filter(test).drop("_edges", "_gx", "_gy", "_lx", "_ly")
+        # Keep a pair only in the cell of the lower-left corner of the boxes' intersection.
+        ref_x = F.greatest(lg["xmin"], rg["xmin"])
+        ref_y = F.greatest(lg["ymin"], rg["ymin"])
+        joined = joined.filter((F.floor(ref_x / cell) == F.col("_gx")) & (F.floor(ref_y / cell) == F.col("_gy")))
+        test = geo.st_intersects_edges(lg, rg, F.col("_edges"), F.col("_segs"))
+    return joined.filter(test).drop("_edges", "_segs", "_gx", "_gy", "_lx", "_ly", "_px", "_py")
 
 
 def _local_top_k(k: int):
@@ -104,6 +122,7 @@ def _local_top_k(k: int):
         best = pd.DataFrame({"feature_id": pd.Series([], dtype="int64"),
                              "distance": pd.Series([], dtype="float64")})
         for batch in batches:
+            batch = batch.dropna(subset=["distance"])
             best = (pd.concat([best, batch], ignore_index=True).drop_duplicates()
                     .sort_values(["distance", "feature_id"], kind="mergesort").head(k))
         yield best
@@ -118,9 +137,10 @@ def nearest_points(points: DataFrame, x: float, y: float, k: int, id_col: str =
     point table); copies of a point are identical, so the global answer is among those."""
     g = F.col(geom)
     px, py = geo.point_xy(g)
-    cand = (points.filter(g["valid"] & (g["kind"] == "point"))
-            .select(F.col(id_col).cast("bigint").alias("feature_id"),
-                    geo.st_distance_xy(px, py, F.lit(float(x)), F.lit(float(y))).alias("distance")))
+    is_point = g["valid"] & (g["kind"] == "point")
+    cand = points.select(F.col(id_col).cast("bigint").alias("feature_id"),
+                         F.when(is_point, geo.st_distance_xy(px, py, F.lit(float(x)), F.lit(float(y))))
+                         .alias("distance"))
     session.ship_library(points.sparkSession)
     local = cand.mapInPandas(_local_top_k(k), "feature_id bigint, distance double")
     top = local.distinct().orderBy("distance", "feature_id").limit(k)

@@ -72,37 +72,37 @@ def lines_intersect_polygon(spark: SparkSession, data_dir: str, polygon: str = D
     return routes.select("feature_id", "wkt", geo.st_intersects(F.col("geom"), q).alias("intersects_polygon"))
 
 
-def _layer(spark: SparkSession, data_dir: str, layer: str, kind: str | None, prefix: str,
-           extra: tuple[str, ...] = ()) -> DataFrame:
+def _layer(spark: SparkSession, data_dir: str, layer: str, prefix: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One layer's rows with parsed geometry. Invalid geometries stay in; the spatial join
+    gives them no grid cell, so they never pair."""
     df = spatial.with_geometry(_features(spark, data_dir).filter(F.col("layer") == layer)
                                .select("feature_id", "wkt", *extra), out=f"{prefix}geom")
-    g = F.col(f"{prefix}geom")
-    cond = g["valid"] if kind is None else g["valid"] & (g["kind"] == kind)
-    return df.filter(cond).select(F.col("feature_id").alias(f"{prefix}id"), f"{prefix}geom",
-                                  *[F.col(c).alias(f"{prefix}{c}") for c in extra])
+    return df.select(F.col("feature_id").alias(f"{prefix}id"), f"{prefix}geom",
+                     *[F.col(c).alias(f"{prefix}{c}") for c in extra])
 
 
 def points_in_zones_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (point row, zone row) pair where the point lies strictly inside the zone."""
-    points = _layer(spark, data_dir, "poi", "point", "point_")
-    zones = _layer(spark, data_dir, "zone", "polygon", "zone_")
+    points = _layer(spark, data_dir, "poi", "point_")
+    zones = _layer(spark, data_dir, "zone", "zone_")
     return (spatial.spatial_join(points, zones, "within", "point_geom", "zone_geom")
             .select("point_id", "zone_id"))
 
 
 def routes_zones_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (route row, zone row) pair sharing at least one point, boundary included."""
-    routes = _layer(spark, data_dir, "route", None, "route_")
-    zones = _layer(spark, data_dir, "zone", "polygon", "zone_")
+    routes = _layer(spark, data_dir, "route", "route_")
+    zones = _layer(spark, data_dir, "zone", "zone_")
     return (spatial.spatial_join(routes, zones, "intersects", "route_geom", "zone_geom")
             .select("route_id", "zone_id"))
 
 
 def zone_feature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per valid zone: distinct points strictly inside and distinct routes touching it."""
-    zones = _layer(spark, data_dir, "zone", "polygon", "zone_", extra=("name",))
-    points = _layer(spark, data_dir, "poi", "point", "point_")
-    routes = _layer(spark, data_dir, "route", None, "route_")
+    zones = _layer(spark, data_dir, "zone", "zone_", extra=("name",))
+    points = _layer(spark, data_dir, "poi", "point_")
+    routes = _layer(spark, data_dir, "route", "route_")
+    zones = zones.filter(F.col("zone_geom.valid") & (F.col("zone_geom.kind") == "polygon"))
     zone_key = zones.select("zone_id", "zone_geom").dropDuplicates(["zone_id"])
     inside = (spatial.spatial_join(points, zone_key, "within", "point_geom", "zone_geom")
               .groupBy("zone_id").agg(F.count_distinct("point_id").alias("points")))

@@ -140,3 +140,12 @@ def ship_library(spark: SparkSession) -> None:
                         zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
         spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin `df` over the cluster's cores when it arrives in fewer partitions (for example
+    one Parquet row group), before costly per-row work; large inputs are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
