@@ -82,8 +82,10 @@ def merge_traces(batch: DataFrame, table: str = "traces") -> list:
     kept once however often it is exported. Only the day partitions the batch touches are
     read for the check. Returns the days that received traces."""
     spark = batch.sparkSession
+    # The touched days come from a cheap distinct projection (bounded by the days in the batch);
+    # the de-duplication itself runs once, inside the write below.
+    days = [r["day"] for r in batch.select(utc_day().alias("day")).distinct().collect()]
     new = with_day(unique_traces(batch))
-    days = [r["day"] for r in new.select("day").distinct().collect()]
     if not days:
         return []
     if session.table_exists(spark, table):

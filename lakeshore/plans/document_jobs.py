@@ -94,6 +94,14 @@ def doc_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
                          _t(spark, data_dir, "doc_cells"), _t(spark, data_dir, "doc_words"))
 
 
+def conversion_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result rows (one per listed file) as a plan, without writing the table."""
+    files, elements, cells, words = (_t(spark, data_dir, n) for n in ("doc_files", "doc_elements", "doc_cells",
+                                                                      "doc_words"))
+    return docs.conversion_results(files, docs.markdown(files, elements, cells, words),
+                                   docs.tables_markdown(files, cells, words))
+
+
 def conversion_results(spark: SparkSession, data_dir: str, resume: bool = False,
                        table: str = RESULTS_TABLE) -> DataFrame:
     """Write the result table: one row per listed file with name, pages, Markdown, tables
@@ -143,14 +151,14 @@ WHERE f.error IS NULL
 
 def summary_prompt_render(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summarisation prompt of every listed file (NULL for failed files)."""
-    results = conversion_results(spark, data_dir)
+    results = conversion_rows(spark, data_dir)
     return results.select("path", "document", inf.summary_prompt(F.col("full_markdown")).alias("prompt"))
 
 
 def financial_prompt_render(spark: SparkSession, data_dir: str,
                             instruction: str = inf.FINANCIAL_INSTRUCTION) -> DataFrame:
     """The financial extraction prompt of every listed file (NULL for failed files)."""
-    results = conversion_results(spark, data_dir)
+    results = conversion_rows(spark, data_dir)
     return results.select("path", "document",
                           inf.financial_prompt(F.col("tables_markdown"), instruction).alias("prompt"))
 
