@@ -7,7 +7,6 @@ import os
 import sys
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
