@@ -3,7 +3,10 @@ literal polygon, join geometry tables by a spatial predicate, and find nearest p
 
 The join is a grid join. Both sides are assigned to the square grid cells their bounding boxes
 cover, equi-joined on the cell and refined with the exact predicate, so no pair of rows is
-tested unless their boxes share a cell. A pair whose boxes share several cells is kept only in
+tested unless their boxes share a cell. The base cell is about the median polygon extent; a
+polygon too large for it goes to a coarser level (cell size doubled until its box spans at most
+a few cells per axis), and the other side is assigned to cells at every level in use, so no
+geometry is spread over an unbounded number of cells and no pair is missed. A pair whose boxes share several cells is kept only in
 the cell holding the lower-left corner of the two boxes' intersection, so each pair is produced
 exactly once without a de-duplicating shuffle. When the polygon side is small enough (its
 estimated size is checked first) it is broadcast and the large side is never shuffled, which
@@ -13,6 +16,7 @@ splits skewed cells.
 
 from __future__ import annotations
 
+import math
 from typing import Iterator
 
 import pandas as pd
@@ -54,22 +58,47 @@ def literal_geometry(spark: SparkSession, wkt: str) -> Column:
                     F.lit(True).alias("valid"))
 
 
-def _cells(geom: Column, cell: float, kind: str | None = None) -> Column:
-    """Grid cells covering the geometry's box; NULL (no cells) for an invalid geometry or one
-    of another kind than `kind`."""
+# A polygon whose box would cover more than this many cells per axis moves to a coarser level.
+CELLS_PER_AXIS = 4
+
+
+def _cells(geom: Column, cell, kind: str | None = None, level: Column | None = None) -> Column:
+    """Grid cells (level, gx, gy) covering the geometry's box at cell size `cell` (a number or
+    a column); NULL (no cells) for an invalid geometry or one of another kind than `kind`."""
     ok = geom["valid"] if kind is None else geom["valid"] & (geom["kind"] == kind)
-    gx0, gx1 = F.floor(geom["xmin"] / cell), F.floor(geom["xmax"] / cell)
-    gy0, gy1 = F.floor(geom["ymin"] / cell), F.floor(geom["ymax"] / cell)
+    size = cell if isinstance(cell, Column) else F.lit(float(cell))
+    lvl = F.lit(0) if level is None else level
+    gx0, gx1 = F.floor(geom["xmin"] / size), F.floor(geom["xmax"] / size)
+    gy0, gy1 = F.floor(geom["ymin"] / size), F.floor(geom["ymax"] / size)
     return F.when(ok, F.flatten(F.transform(F.sequence(gx0, gx1), lambda gx: F.transform(
-        F.sequence(gy0, gy1), lambda gy: F.struct(gx.alias("gx"), gy.alias("gy"))))))
+        F.sequence(gy0, gy1), lambda gy: F.struct(lvl.alias("level"), gx.alias("gx"), gy.alias("gy"))))))
+
+
+def _level(geom: Column, cell: float) -> Column:
+    """Smallest level L whose cells (size cell * 2^L) cover the box in at most CELLS_PER_AXIS
+    cells per axis; 0 for points and small geometries."""
+    extent = F.greatest(geom["xmax"] - geom["xmin"], geom["ymax"] - geom["ymin"])
+    ratio = extent / F.lit(cell * (CELLS_PER_AXIS - 1))
+    return F.when(ratio <= 1, F.lit(0)).otherwise(F.ceil(F.log2(ratio))).cast("int")
+
+
+def _levels_cells(geom: Column, cell: float, max_level: int, kind: str | None = None) -> Column:
+    """Cells of the geometry at every level 0..max_level (one cell per level for a point)."""
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(max_level)),
+                                 lambda lv: _cells(geom, F.lit(cell) * F.pow(F.lit(2.0), lv), kind, lv)))
 
 
 def grid_cell_size(polygons: DataFrame, geom: str = "geom") -> float:
     """A cell size of about the median polygon extent, so a typical polygon covers a few cells."""
+    return _grid_stats(polygons, geom)[0]
+
+
+def _grid_stats(polygons: DataFrame, geom: str) -> tuple[float, float]:
     g = F.col(geom)
     extent = F.when(g["valid"], F.greatest(g["xmax"] - g["xmin"], g["ymax"] - g["ymin"]))
-    median = polygons.select(F.percentile_approx(extent, 0.5, 1000).alias("m")).first()["m"]
-    return float(median) if median and median > 0 else 1.0
+    row = polygons.select(F.percentile_approx(extent, 0.5, 1000).alias("m"), F.max(extent).alias("x")).first()
+    median = float(row["m"]) if row["m"] and row["m"] > 0 else 1.0
+    return median, float(row["x"] or 0.0)
 
 
 def spatial_join(left: DataFrame, right: DataFrame, predicate: str, left_geom: str = "geom",
@@ -86,35 +115,52 @@ def spatial_join(left: DataFrame, right: DataFrame, predicate: str, left_geom: s
     of the two sides must not collide."""
     if predicate not in ("within", "intersects"):
         raise ValueError(f"unknown spatial predicate {predicate!r}")
-    cell = cell_size or grid_cell_size(right, right_geom)
+    cell, widest = _grid_stats(right, right_geom)
+    cell = cell_size or cell
+    top = 0 if widest <= cell * (CELLS_PER_AXIS - 1) else int(math.ceil(math.log2(widest / (cell * (CELLS_PER_AXIS - 1)))))
     rg, lg = F.col(right_geom), F.col(left_geom)
+    level = _level(rg, cell)
     polys = (right.withColumn("_edges", segments(rg))
-             .withColumn("_cell", F.explode(_cells(rg, cell, "polygon")))
-             .select("*", F.col("_cell.gx").alias("_gx"), F.col("_cell.gy").alias("_gy")).drop("_cell"))
+             .withColumn("_cell", F.explode(_cells(rg, F.lit(cell) * F.pow(F.lit(2.0), level), "polygon", level)))
+             .select("*", F.col("_cell.level").alias("_gl"), F.col("_cell.gx").alias("_gx"),
+                     F.col("_cell.gy").alias("_gy")).drop("_cell"))
     if predicate == "within":
-        # A point lies in exactly one grid cell: no explode, and its coordinates become plain
-        # columns so the refinement reads doubles instead of nested arrays.
+        # A point lies in exactly one cell per level: its coordinates become plain columns so the
+        # refinement reads doubles instead of nested arrays.
         px, py = geo.point_xy(lg)
         is_point = lg["valid"] & (lg["kind"] == "point")
-        items = (left.withColumn("_px", F.when(is_point, px)).withColumn("_py", F.when(is_point, py))
-                 .withColumn("_lx", F.floor(F.col("_px") / cell)).withColumn("_ly", F.floor(F.col("_py") / cell)))
+        items = left.withColumn("_px", F.when(is_point, px)).withColumn("_py", F.when(is_point, py))
+        if top == 0:
+            items = (items.withColumn("_ll", F.lit(0)).withColumn("_lx", F.floor(F.col("_px") / cell))
+                     .withColumn("_ly", F.floor(F.col("_py") / cell)))
+        else:
+            items = (items.withColumn("_cell", F.explode(F.when(is_point, F.transform(
+                F.sequence(F.lit(0), F.lit(top)), lambda lv: F.struct(
+                    lv.alias("level"), F.floor(F.col("_px") / (F.lit(cell) * F.pow(F.lit(2.0), lv))).alias("gx"),
+                    F.floor(F.col("_py") / (F.lit(cell) * F.pow(F.lit(2.0), lv))).alias("gy"))))))
+                .select("*", F.col("_cell.level").alias("_ll"), F.col("_cell.gx").alias("_lx"),
+                        F.col("_cell.gy").alias("_ly")).drop("_cell"))
     else:
         items = (left.withColumn("_segs", segments(lg))
-                 .withColumn("_cell", F.explode(_cells(lg, cell)))
-                 .select("*", F.col("_cell.gx").alias("_lx"), F.col("_cell.gy").alias("_ly")).drop("_cell"))
+                 .withColumn("_cell", F.explode(_levels_cells(lg, cell, top)))
+                 .select("*", F.col("_cell.level").alias("_ll"), F.col("_cell.gx").alias("_lx"),
+                         F.col("_cell.gy").alias("_ly")).drop("_cell"))
     est = polys.select(F.sum(F.size("_edges") * 96 + 128).alias("b")).first()["b"] or 0
     if est <= BROADCAST_BYTES_LIMIT:
         polys = F.broadcast(polys)
-    joined = items.join(polys, (F.col("_lx") == F.col("_gx")) & (F.col("_ly") == F.col("_gy")))
+    joined = items.join(polys, (F.col("_ll") == F.col("_gl")) & (F.col("_lx") == F.col("_gx"))
+                        & (F.col("_ly") == F.col("_gy")))
     if predicate == "within":
         test = geo.st_within_edges(F.col("_px"), F.col("_py"), rg, F.col("_edges"))
     else:
-        # Keep a pair only in the cell of the lower-left corner of the boxes' intersection.
+        # Keep a pair only in the cell (at the polygon's level) of the lower-left corner of the
+        # boxes' intersection.
+        size = F.lit(cell) * F.pow(F.lit(2.0), F.col("_gl"))
         ref_x = F.greatest(lg["xmin"], rg["xmin"])
         ref_y = F.greatest(lg["ymin"], rg["ymin"])
-        joined = joined.filter((F.floor(ref_x / cell) == F.col("_gx")) & (F.floor(ref_y / cell) == F.col("_gy")))
+        joined = joined.filter((F.floor(ref_x / size) == F.col("_gx")) & (F.floor(ref_y / size) == F.col("_gy")))
         test = geo.st_intersects_edges(lg, rg, F.col("_edges"), F.col("_segs"))
-    return joined.filter(test).drop("_edges", "_segs", "_gx", "_gy", "_lx", "_ly", "_px", "_py")
+    return joined.filter(test).drop("_edges", "_segs", "_gl", "_gx", "_gy", "_ll", "_lx", "_ly", "_px", "_py")
 
 
 def _local_top_k(k: int):
