@@ -74,12 +74,14 @@ def _cells(geom: Column, cell, kind: str | None = None, level: Column | None = N
         F.sequence(gy0, gy1), lambda gy: F.struct(lvl.alias("level"), gx.alias("gx"), gy.alias("gy"))))))
 
 
-def _level(geom: Column, cell: float) -> Column:
+def _level(geom: Column, cell: float, top: int) -> Column:
     """Smallest level L whose cells (size cell * 2^L) cover the box in at most CELLS_PER_AXIS
-    cells per axis; 0 for points and small geometries."""
+    cells per axis; 0 for points and small geometries. Capped at `top`, the coarsest level the
+    other side is assigned to, so a rounding difference in the logarithm can never place a
+    polygon on a level nothing else uses (at the cap it merely covers a few more cells)."""
     extent = F.greatest(geom["xmax"] - geom["xmin"], geom["ymax"] - geom["ymin"])
     ratio = extent / F.lit(cell * (CELLS_PER_AXIS - 1))
-    return F.when(ratio <= 1, F.lit(0)).otherwise(F.ceil(F.log2(ratio))).cast("int")
+    return F.least(F.when(ratio <= 1, F.lit(0)).otherwise(F.ceil(F.log2(ratio))), F.lit(top)).cast("int")
 
 
 def _levels_cells(geom: Column, cell: float, max_level: int, kind: str | None = None) -> Column:
@@ -90,19 +92,28 @@ def _levels_cells(geom: Column, cell: float, max_level: int, kind: str | None =
 
 def grid_cell_size(polygons: DataFrame, geom: str = "geom") -> float:
     """A cell size of about the median polygon extent, so a typical polygon covers a few cells."""
-    return _grid_stats(polygons, geom)[0]
+    return grid_levels(polygons, geom)[0]
 
 
-def _grid_stats(polygons: DataFrame, geom: str) -> tuple[float, float]:
+def _top_level(widest: float, cell: float) -> int:
+    return 0 if widest <= cell * (CELLS_PER_AXIS - 1) else int(math.ceil(math.log2(widest / (cell * (CELLS_PER_AXIS - 1)))))
+
+
+def grid_levels(polygons: DataFrame, geom: str = "geom", cell_size: float | None = None) -> tuple[float, int]:
+    """The grid of a polygon side, from one aggregation over it: the base cell size (about the
+    median polygon extent unless `cell_size` is given) and the coarsest level the widest
+    polygon needs. Jobs that join several tables against the same polygons compute it once."""
     g = F.col(geom)
     extent = F.when(g["valid"], F.greatest(g["xmax"] - g["xmin"], g["ymax"] - g["ymin"]))
     row = polygons.select(F.percentile_approx(extent, 0.5, 1000).alias("m"), F.max(extent).alias("x")).first()
     median = float(row["m"]) if row["m"] and row["m"] > 0 else 1.0
-    return median, float(row["x"] or 0.0)
+    cell = cell_size or median
+    return cell, _top_level(float(row["x"] or 0.0), cell)
 
 
 def spatial_join(left: DataFrame, right: DataFrame, predicate: str, left_geom: str = "geom",
-                 right_geom: str = "geom", cell_size: float | None = None) -> DataFrame:
+                 right_geom: str = "geom", cell_size: float | None = None,
+                 grid: tuple[float, int] | None = None) -> DataFrame:
     """Pairs of rows of `left` and `right` (the polygon side) that satisfy `predicate`:
 
     * "within": the left point lies strictly inside the right polygon;
@@ -112,14 +123,12 @@ def spatial_join(left: DataFrame, right: DataFrame, predicate: str, left_geom: s
     left geometry that is not a point get no grid cell and so never pair; no separate filter
     is needed (a filter on the parsed struct would be pushed below the parse and evaluate it
     twice). Every left row meets every right row it satisfies, repeats included. Column names
-    of the two sides must not collide."""
+    of the two sides must not collide. `grid` is a precomputed `grid_levels(right, ...)`."""
     if predicate not in ("within", "intersects"):
         raise ValueError(f"unknown spatial predicate {predicate!r}")
-    cell, widest = _grid_stats(right, right_geom)
-    cell = cell_size or cell
-    top = 0 if widest <= cell * (CELLS_PER_AXIS - 1) else int(math.ceil(math.log2(widest / (cell * (CELLS_PER_AXIS - 1)))))
+    cell, top = grid or grid_levels(right, right_geom, cell_size)
     rg, lg = F.col(right_geom), F.col(left_geom)
-    level = _level(rg, cell)
+    level = _level(rg, cell, top)
     polys = (right.withColumn("_edges", segments(rg))
              .withColumn("_cell", F.explode(_cells(rg, F.lit(cell) * F.pow(F.lit(2.0), level), "polygon", level)))
              .select("*", F.col("_cell.level").alias("_gl"), F.col("_cell.gx").alias("_gx"),

@@ -104,10 +104,10 @@ def zone_feature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     routes = _layer(spark, data_dir, "route", "route_")
     zones = zones.filter(F.col("zone_geom.valid") & (F.col("zone_geom.kind") == "polygon"))
     zone_key = zones.select("zone_id", "zone_geom").dropDuplicates(["zone_id"])
-    cell = spatial.grid_cell_size(zone_key, "zone_geom")
-    inside = (spatial.spatial_join(points, zone_key, "within", "point_geom", "zone_geom", cell)
+    grid = spatial.grid_levels(zone_key, "zone_geom")
+    inside = (spatial.spatial_join(points, zone_key, "within", "point_geom", "zone_geom", grid=grid)
               .groupBy("zone_id").agg(F.count_distinct("point_id").alias("points")))
-    touching = (spatial.spatial_join(routes, zone_key, "intersects", "route_geom", "zone_geom", cell)
+    touching = (spatial.spatial_join(routes, zone_key, "intersects", "route_geom", "zone_geom", grid=grid)
                 .groupBy("zone_id").agg(F.count_distinct("route_id").alias("routes")))
     names = zones.groupBy("zone_id").agg(F.first("zone_name").alias("name"))
     return (names.join(inside, "zone_id", "left").join(touching, "zone_id", "left")

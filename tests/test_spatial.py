@@ -106,6 +106,22 @@ def test_grid_join_does_not_depend_on_cell_size(spark, cell):
     assert a == b and len(a) > 0
 
 
+def test_grid_join_level_at_an_exact_power_of_two(spark):
+    # With base cell 1 the wide square spans exactly 3 * 2^29 cells, where the logarithm in
+    # Spark rounds up past the coarsest level the points are assigned to.
+    w = 3 * 2 ** 29
+    polys = ["POLYGON((0 0, 1 0, 1 1, 0 1, 0 0))", f"POLYGON((0 0, {w} 0, {w} {w}, 0 {w}, 0 0))"]
+    right = spatial.with_geometry(spark.createDataFrame(list(enumerate(polys)), "zone_id bigint, zwkt string"),
+                                  "zwkt", "zgeom")
+    pts = ["POINT(0.5 0.5)", "POINT(7 9)", f"POINT({w // 2} {w // 3})", f"POINT({w + 1} 5)"]
+    left = spatial.with_geometry(spark.createDataFrame(list(enumerate(pts)), "item_id bigint, iwkt string"),
+                                 "iwkt", "igeom")
+    assert spatial.grid_levels(right, "zgeom", 1.0) == (1.0, 29)
+    got = sorted(tuple(r) for r in spatial.spatial_join(left, right, "within", "igeom", "zgeom", 1.0)
+                 .select("item_id", "zone_id").collect())
+    assert got == [(0, 0), (0, 1), (1, 1), (2, 1)]
+
+
 def test_spatial_join_plan_has_no_nested_loop(spark, sf001):
     plan = sq.points_in_zones_join(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
