@@ -84,9 +84,9 @@ def _level(geom: Column, cell: float, top: int) -> Column:
     return F.least(F.when(ratio <= 1, F.lit(0)).otherwise(F.ceil(F.log2(ratio))), F.lit(top)).cast("int")
 
 
-def _levels_cells(geom: Column, cell: float, max_level: int, kind: str | None = None) -> Column:
-    """Cells of the geometry at every level 0..max_level (one cell per level for a point)."""
-    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(max_level)),
+def _levels_cells(geom: Column, cell: float, levels: list[int], kind: str | None = None) -> Column:
+    """Cells of the geometry at each of `levels` (one cell per level for a point)."""
+    return F.flatten(F.transform(F.array(*[F.lit(lv) for lv in levels]),
                                  lambda lv: _cells(geom, F.lit(cell) * F.pow(F.lit(2.0), lv), kind, lv)))
 
 
@@ -133,28 +133,34 @@ def spatial_join(left: DataFrame, right: DataFrame, predicate: str, left_geom: s
              .withColumn("_cell", F.explode(_cells(rg, F.lit(cell) * F.pow(F.lit(2.0), level), "polygon", level)))
              .select("*", F.col("_cell.level").alias("_gl"), F.col("_cell.gx").alias("_gx"),
                      F.col("_cell.gy").alias("_gy")).drop("_cell"))
+    # One pass over the polygon side gives its broadcast size and the levels that hold any
+    # polygon (a few small integers); the other side is assigned to those levels only.
+    stats = polys.select(F.sum(F.size("_edges") * 96 + 128).alias("b"),
+                         F.array_sort(F.collect_set("_gl")).alias("levels")).first()
+    est = stats["b"] or 0
+    levels = list(stats["levels"] or []) or [0]
     if predicate == "within":
         # A point lies in exactly one cell per level: its coordinates become plain columns so the
         # refinement reads doubles instead of nested arrays.
         px, py = geo.point_xy(lg)
         is_point = lg["valid"] & (lg["kind"] == "point")
         items = left.withColumn("_px", F.when(is_point, px)).withColumn("_py", F.when(is_point, py))
-        if top == 0:
-            items = (items.withColumn("_ll", F.lit(0)).withColumn("_lx", F.floor(F.col("_px") / cell))
-                     .withColumn("_ly", F.floor(F.col("_py") / cell)))
+        if len(levels) == 1:
+            size = cell * 2.0 ** levels[0]
+            items = (items.withColumn("_ll", F.lit(levels[0])).withColumn("_lx", F.floor(F.col("_px") / size))
+                     .withColumn("_ly", F.floor(F.col("_py") / size)))
         else:
             items = (items.withColumn("_cell", F.explode(F.when(is_point, F.transform(
-                F.sequence(F.lit(0), F.lit(top)), lambda lv: F.struct(
+                F.array(*[F.lit(lv) for lv in levels]), lambda lv: F.struct(
                     lv.alias("level"), F.floor(F.col("_px") / (F.lit(cell) * F.pow(F.lit(2.0), lv))).alias("gx"),
                     F.floor(F.col("_py") / (F.lit(cell) * F.pow(F.lit(2.0), lv))).alias("gy"))))))
                 .select("*", F.col("_cell.level").alias("_ll"), F.col("_cell.gx").alias("_lx"),
                         F.col("_cell.gy").alias("_ly")).drop("_cell"))
     else:
         items = (left.withColumn("_segs", segments(lg))
-                 .withColumn("_cell", F.explode(_levels_cells(lg, cell, top)))
+                 .withColumn("_cell", F.explode(_levels_cells(lg, cell, levels)))
                  .select("*", F.col("_cell.level").alias("_ll"), F.col("_cell.gx").alias("_lx"),
                          F.col("_cell.gy").alias("_ly")).drop("_cell"))
-    est = polys.select(F.sum(F.size("_edges") * 96 + 128).alias("b")).first()["b"] or 0
     if est <= BROADCAST_BYTES_LIMIT:
         polys = F.broadcast(polys)
     joined = items.join(polys, (F.col("_ll") == F.col("_gl")) & (F.col("_lx") == F.col("_gx"))
