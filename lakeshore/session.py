@@ -7,7 +7,10 @@ sees a half-written table and Spark never overwrites a path it is reading."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -117,29 +120,18 @@ _SHIPPED: set[str] = set()
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per Spark application).
 
-    Jobs that run Python on executors call this. The package is zipped into the checkpoint
-    folder and added with `addPyFile`; a deployment that installs the package on every node
-    (or passes it with --py-files) makes this a no-op."""
-    import os
-    import zipfile
-
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    Jobs that run Python on executors call this. The package is zipped beside the running program and
+    handed to Spark, whose file server gives it to every executor."""
+    context = spark.sparkContext
+    if context.applicationId in _SHIPPED:
         return
-    root = checkpoint_root(spark)
-    if root.startswith("file:") or root.startswith("/"):
-        local_root = root[len("file:"):] if root.startswith("file:") else root
-        os.makedirs(local_root, exist_ok=True)
-        target = os.path.join(local_root, f"lakeshore-{uuid.uuid4().hex[:12]}.zip")
-        package_dir = os.path.dirname(os.path.abspath(__file__))
-        with zipfile.ZipFile(target, "w") as zf:
-            for folder, _, names in os.walk(package_dir):
-                for name in names:
-                    if name.endswith(".py"):
-                        full = os.path.join(folder, name)
-                        zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-        spark.sparkContext.addPyFile(target)
-    _SHIPPED.add(app)
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="lakeshore-")) / "lakeshore.zip"
+    with zipfile.ZipFile(archive, "w") as packed:
+        for file in sorted(package.rglob("*.py")):
+            packed.write(file, file.relative_to(package.parent))
+    context.addPyFile(str(archive))
+    _SHIPPED.add(context.applicationId)
 
 
 def spread(df: DataFrame) -> DataFrame:
