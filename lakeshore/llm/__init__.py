@@ -1,5 +1,3 @@
 """Jobs that prepare text corpora for language-model training.
 
-Every operator takes and returns DataFrames; `queries` applies them to the tables of a data folder.
-Python steps run over Arrow batches on executors, so the package must be installed there, as any
-library that ships Python functions to Spark (or passed with `--py-files`)."""
+Every operator takes and returns DataFrames; `queries` applies them to the tables of a data folder."""

@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.llm.texts import slices
+from lakeshore.llm.texts import map_batches, slices
 
 KEPT_WORDS = 400_000
 _NONE = np.int64(1 << 40)
@@ -188,4 +188,4 @@ def encode_documents(docs: DataFrame, path: str, key: str = "doc_id", text: str
             yield pa.RecordBatch.from_arrays([batch.column("key"), *found], ["key", "n_tokens", *names])
 
     columns = "ids array<bigint>, decoded string" if keep_ids else "ids_sha256 string, decoded_sha256 string"
-    return rows.mapInArrow(run, f"key {kind}, n_tokens bigint, {columns}").withColumnRenamed("key", key)
+    return map_batches(rows, run, f"key {kind}, n_tokens bigint, {columns}").withColumnRenamed("key", key)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeshore.llm.texts import slices
+from lakeshore.llm.texts import map_batches, slices
 from lakeshore.llm.toxicity import held_out
 
 UNKNOWN = "und"
@@ -89,7 +89,7 @@ def learn_profiles(docs: DataFrame, rows_per_language: int = 2048, size: int = P
                 counts = np.bincount(inverse, np.concatenate([c for _, c in found]), minlength=len(keys))
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(keys), pa.string()), pa.array(keys, pa.int64()), pa.array(counts.astype(np.int64))], ["lang", "ngram", "n"])
 
-    counts = (rows.select("lang", "text").mapInArrow(count, "lang string, ngram bigint, n bigint")
+    counts = (map_batches(rows.select("lang", "text"), count, "lang string, ngram bigint, n bigint")
               .groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
     ranked = (counts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "ngram")))
               .where(F.col("rank") <= size).orderBy("lang", "rank").collect())
@@ -109,4 +109,4 @@ def identify_documents(docs: DataFrame, profiles: Profiles) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([n for n, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())], ["doc_id", "lang_pred", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
+    return map_batches(docs.select("doc_id", "text"), run, f"doc_id {kind}, lang_pred string, score double")

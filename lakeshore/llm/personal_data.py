@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.llm.texts import slices
+from lakeshore.llm.texts import map_batches, slices
 
 KINDS = ["email", "ip", "card", "phone", "iban", "account", "login"]
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -118,7 +118,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, kind)], ["doc_id", "spans"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, spans {SPANS}")
+    return map_batches(docs.select("doc_id", "text"), run, f"doc_id {kind}, spans {SPANS}")
 
 
 def masked(text: str, spans: list[tuple[str, int, int]]) -> str:
@@ -141,7 +141,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
             texts = [t and masked(t, finder.spans(t)) for t in batch.column(at).to_pylist()]
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_batches(docs, run, docs.schema)
 
 
 def span_digests(found: DataFrame) -> DataFrame:

@@ -10,6 +10,9 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from lakeshore.session import ship_library
 
 SLICE_BYTES = 2_000_000
 
@@ -61,14 +64,11 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             start = stop
 
 
-def map_texts(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply `function` to memory-sized pieces of `df`, which has a column `text`."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches):
-            yield function(piece)
-
-    return df.mapInArrow(run, schema)
+def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: StructType | str) -> DataFrame:
+    """`mapInArrow` with this package at hand on every executor."""
+    ship_library(df.sparkSession)
+    return df.mapInArrow(function, schema)
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

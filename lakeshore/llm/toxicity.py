@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.llm.texts import slices
+from lakeshore.llm.texts import map_batches, slices
 
 SYMBOLS = 40
 EDGE = SYMBOLS - 1
@@ -216,7 +216,7 @@ def score_documents(docs: DataFrame, model: ToxicWords) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double")
+    return map_batches(docs.select("doc_id", "text"), run, f"doc_id {kind}, score double")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicWords) -> DataFrame:
@@ -228,4 +228,4 @@ def drop_toxic(docs: DataFrame, model: ToxicWords) -> DataFrame:
             scores = shared.value.score(batch.column("text").to_pylist())
             yield batch.filter(pa.array([s < 0.5 for s in scores], pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_batches(docs, run, docs.schema)
