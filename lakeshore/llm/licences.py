@@ -98,7 +98,7 @@ def scan_licences(docs: DataFrame, threshold: float = 0.8,
             .where(F.size("pairs").between(F.lit(fewest - 1e-9), F.lit(most + 1e-9))))
     size = F.size("pairs")
     likeness = [F.when(fits(size, p), F.struct(
-        (2 * F.size(F.array_intersect("pairs", F.array(*map(F.lit, p)))) / (size + len(p))).alias("dice"),
+        (2 * F.size(F.array_intersect("pairs", F.split(F.lit("|".join(p)), "[|]"))) / (size + len(p))).alias("dice"),
         F.lit(name).alias("licence"))) for name, p in known]
     best = F.greatest(*likeness, F.struct(F.lit(0.0).alias("dice"), F.lit("").alias("licence")))
     return (rows.select("doc_id", once(best).alias("best"), "passage").where(F.col("best.dice") >= threshold)
