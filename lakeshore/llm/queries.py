@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import bpe, language, licences, personal_data, sharding, toxicity
+from lakeshore.llm import bpe, contamination, language, licences, near_duplicates, personal_data, sharding, toxicity
 from lakeshore.llm.tables import new_folder
 from lakeshore.sources.tables import table_path
 
@@ -32,11 +32,21 @@ def shuffle_into_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.shard_digests(spark.read.parquet(path), SHARDS)
 
 
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near copies that each document belongs to, named by the group's lowest `doc_id`."""
+    return near_duplicates.near_duplicate_classes(_table(spark, data_dir, "documents"))
+
+
 def find_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per passage that states a licence."""
     return licences.scan_licences(_table(spark, data_dir, "documents"))
 
 
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per document and benchmark item of which it holds at least half."""
+    return contamination.find_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
 def find_private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data per document: counts by kind, and all spans."""
     return personal_data.span_digests(personal_data.find_personal_data(_table(spark, data_dir, "documents")))
