@@ -90,7 +90,7 @@ def sketch(docs: DataFrame) -> DataFrame:
             sizes = np.diff(starts)
             whole = []
             for salt in (1, 2):
-                total = np.concatenate([[0], np.cumsum(mix(runs + np.uint64(salt) * _STEP), dtype=np.uint64)]).astype(np.uint64)
+                total = np.append(np.uint64(0), np.cumsum(mix(runs + np.uint64(salt) * _STEP), dtype=np.uint64))
                 whole.append((total[starts[1:]] - total[starts[:-1]]).view(np.int64).tolist())
             for i in np.flatnonzero(sizes == 0):
                 value = text[int(i)].as_py()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import bpe, contamination, language, licences, near_duplicates, personal_data, sharding, toxicity
+from lakeshore.llm import bpe, contamination, language, licences, near_duplicates, neighbours, personal_data, sharding, toxicity
 from lakeshore.llm.tables import new_folder
 from lakeshore.sources.tables import table_path
 
@@ -60,6 +60,12 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def search_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors to every vector whose id is divisible by 20, one row each."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest(neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0"))
+
+
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language per document, learned from the documents that aren't held out."""
     docs = _table(spark, data_dir, "documents")
