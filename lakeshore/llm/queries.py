@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import bpe, contamination, language, licences, near_duplicates, neighbours, personal_data, sharding, toxicity
+from lakeshore.llm import bpe, contamination, language, licences, near_duplicates, neighbours, personal_data, repeats, sharding, toxicity
 from lakeshore.llm.tables import new_folder
 from lakeshore.sources.tables import table_path
 
@@ -60,6 +60,11 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that start more than once."""
+    return repeats.remove_repeats(_table(spark, data_dir, "documents"), keep_text=False)
+
+
 def search_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors to every vector whose id is divisible by 20, one row each."""
     vectors = _table(spark, data_dir, "embeddings")
