@@ -10,7 +10,8 @@ Jaccard similarity of the two sets of runs reaches the threshold. Groups are the
 of such pairs. To avoid all pairs within a large group:
 
 1. equal sets are one node from the start;
-2. in each band bucket, every node is compared with the lowest one only;
+2. in each band bucket, every node is compared with one pivot only, which differs from band to band, so
+   that a node that is too far from one pivot meets others;
 3. then only pairs that share a bucket but not yet a group are compared, so no link between groups is lost.
 
 A text of fewer than five words is one run. A text without words is a copy only of an equal text, and
@@ -32,6 +33,7 @@ from lakeshore.llm.texts import buffers, map_batches, mix, shingle_hashes, slice
 WORDS = 5
 THRESHOLD = 0.8
 BANDS, ROWS = 25, 6
+PIVOTS = 8
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -89,8 +91,8 @@ def sketch(docs: DataFrame) -> DataFrame:
                 bands = mix(bands * _STEP + winners[:, :, k])
             sizes = np.diff(starts)
             whole = []
-            for salt in (1, 2):
-                total = np.append(np.uint64(0), np.cumsum(mix(runs + np.uint64(salt) * _STEP), dtype=np.uint64))
+            for salt in mix(np.arange(1, 3, dtype=np.uint64)):
+                total = np.append(np.uint64(0), np.cumsum(mix(runs ^ salt), dtype=np.uint64))
                 whole.append((total[starts[1:]] - total[starts[:-1]]).view(np.int64).tolist())
             for i in np.flatnonzero(sizes == 0):
                 value = text[int(i)].as_py()
@@ -150,12 +152,14 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
                     .select("doc_id", F.coalesce("node", "doc_id").alias("node")), "nodes")
     only = nodes.where("doc_id = node").select("doc_id")
     buckets = (sketches.join(only, "doc_id", "left_semi")
-               .select(F.explode("bands").alias("band"), F.col("doc_id").alias("node"), F.size("runs").alias("size")))
-    shared = buckets.groupBy("band").agg(F.min("node").alias("low"), F.count("*").alias("n")).where("n > 1")
-    buckets = written(buckets.join(shared.select("band", "low"), "band"), "buckets")
+               .select(F.posexplode("bands").alias("number", "band"), F.col("doc_id").alias("node"), F.size("runs").alias("size")))
+    turn = F.xxhash64(F.col("number") % PIVOTS, "node")
+    shared = buckets.groupBy("band").agg(F.min(F.struct(turn, "node", "size")).alias("pivot"), F.count("*").alias("n")).where("n > 1")
+    buckets = written(buckets.join(shared.select("band", "pivot"), "band"), "buckets")
 
     fits = lambda a, b: F.least(a, b) >= threshold * F.greatest(a, b)
-    stars = buckets.where("low < node").select("low", F.col("node").alias("high")).distinct()
+    stars = (buckets.where((F.col("pivot.node") != F.col("node")) & fits(F.col("pivot.size"), F.col("size")))
+             .select(F.least("pivot.node", "node").alias("low"), F.greatest("pivot.node", "node").alias("high")).distinct())
     links = written(similar(stars, sketches, threshold), "links")
     tops = components(links)
 
