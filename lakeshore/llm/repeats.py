@@ -36,7 +36,7 @@ ANCHOR = 64
 BUCKET = 169
 CORE = WINDOW - BUCKET + 1
 LARGE_GROUP = 5_000
-SORTED_BYTES = 1 << 20
+SORTED_BYTES = 1 << 17
 _BASE = np.uint64(0xD1342543DE82EF95)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -224,10 +224,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         keys, starts, stops = zip(*spans) if spans else ([], [], [])
         return pa.table([pa.array(keys, group.schema.field("doc_id").type), pa.array(starts, pa.int32()), pa.array(stops, pa.int32())], ["doc_id", "start", "stop"])
 
+    # sorting takes long for few bytes, so tasks are made by hand: enough to keep all cores at work
     amount = edges.agg(F.coalesce(F.sum(F.octet_length("left") + F.octet_length("right")), F.lit(0))).first()[0]
-    usual = edges.where(F.col("kinds") <= LARGE_GROUP)
+    groups = amount // SORTED_BYTES + 1
+    tasks = min(groups, 8 * docs.sparkSession.sparkContext.defaultParallelism + groups // 64)
+    usual = edges.where(F.col("kinds") <= LARGE_GROUP).withColumn("part", F.pmod(F.xxhash64("core"), F.lit(groups))).repartition(tasks, "part")
     shown = f"doc_id {kind}, start int, stop int"
-    spans = equal.unionByName(usual.groupBy(F.pmod(F.xxhash64("core"), F.lit(amount // SORTED_BYTES + 1))).applyInArrow(sort, shown))
+    spans = equal.unionByName(usual.groupBy("part").applyInArrow(sort, shown))
     large = edges.where(F.col("kinds") > LARGE_GROUP)
     return spans if large.isEmpty() else spans.unionByName(_counted(large))
 
