@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 # optional exponent.
 NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 PAIR = rf"{NUMBER}\s+{NUMBER}"
-SEQUENCE = rf"\s*{PAIR}(?:\s*,\s*{PAIR})*\s*"
+# possessive (*+): the engine then loops over vertices instead of recursing, so length has no limit
+SEQUENCE = rf"\s*{PAIR}(?:\s*,\s*{PAIR})*+\s*"
 POINT_RE = rf"(?i)\A\s*POINT\s*\(\s*{PAIR}\s*\)\s*\z"
 POINT_CAPTURE = rf"(?i)\A\s*POINT\s*\(\s*({NUMBER})\s+({NUMBER})\s*\)\s*\z"
 LINESTRING_RE = rf"(?i)\A\s*LINESTRING\s*\({SEQUENCE}\)\s*\z"
-POLYGON_RE = rf"(?i)\A\s*POLYGON\s*\(\s*\({SEQUENCE}\)(?:\s*,\s*\({SEQUENCE}\))*\s*\)\s*\z"
+POLYGON_RE = rf"(?i)\A\s*POLYGON\s*\(\s*\({SEQUENCE}\)(?:\s*,\s*\({SEQUENCE}\))*+\s*\)\s*\z"
 
 
 def _strip(c: Column) -> Column:

@@ -43,7 +43,7 @@ def dataset_candidates(found: DataFrame) -> DataFrame:
 def reset_dataset(spark: SparkSession, table: str) -> None:
     """Drop the dataset table and create it empty."""
     session.drop_table(spark, table)
-    session.write_new_version(spark.createDataFrame([], DATASET_DDL), table)
+    session.overwrite_table(spark.createDataFrame([], DATASET_DDL), table)
 
 
 def merge_records(spark: SparkSession, table: str, found: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def merge_records(spark: SparkSession, table: str, found: DataFrame) -> DataFram
                     F.struct("updated_ms", "source_trace_id"))
     merged = both.groupBy("inputs").agg(keep.alias("_k")).select("inputs", "_k.*").select(
         "record_id", "inputs", "customer_name", "user_instructions", "source_trace_id", "updated_ms")
-    session.write_new_version(merged, table)
+    session.overwrite_table(merged, table)
     return spark.table(session.qualified(table))
 
 

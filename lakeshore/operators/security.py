@@ -31,10 +31,6 @@ from lakeshore.functions.text import sql_literal, strip_ws
 
 # Up to this many granted values are applied as a literal IN list (pushed to the scan).
 LITERAL_CODES_LIMIT = 1000
-# A stored policy predicate is generated from at most this many grants.
-POLICY_GRANTS_LIMIT = 10000
-# A secured read passes at most this many groups of one principal as a literal.
-PRINCIPAL_GROUPS_LIMIT = 10000
 
 BINDINGS_TABLE = "row_filter_bindings"
 
@@ -154,7 +150,7 @@ def route_bookings(checked: DataFrame, clean_table: str, quarantine_table: str,
     and quarantine tables (the quarantine keeps the reasons). Returns the written rows."""
     spark = checked.sparkSession
     session.overwrite_table(checked, checked_table, partition_by=["is_valid"])
-    base = session.table_location(spark, checked_table)
+    base = session.current_location(spark, checked_table)
     for name, flag, cols in ((clean_table, "true", "entry_id, uf, date, amount"),
                              (quarantine_table, "false", "entry_id, uf, date, amount, reasons")):
         part = spark.read.parquet(base).filter(F.col("is_valid") == F.lit(flag == "true"))
@@ -187,9 +183,7 @@ def define_policy_function(spark: SparkSession, name: str, grants: DataFrame,
     """Store the policy as a named, replaceable SQL function `name(<column> STRING, groups
     ARRAY<STRING>) -> BOOLEAN`. The caller's groups are an argument, so one function serves
     every principal; with literal groups Catalyst folds it to a plain filter on `column`."""
-    rows = grants.select("group_name", column).distinct().limit(POLICY_GRANTS_LIMIT + 1).collect()
-    if len(rows) > POLICY_GRANTS_LIMIT:
-        raise ValueError(f"policy has more than {POLICY_GRANTS_LIMIT} grants; use visible_rows")
+    rows = grants.select("group_name", column).distinct().collect()
     session.ensure_database(spark)
     fn = session.qualified(name)
     spark.sql(f"CREATE OR REPLACE FUNCTION {fn}({column} STRING, groups ARRAY<STRING>) "
@@ -239,8 +233,10 @@ def current_binding(spark: SparkSession, table: str):
 def read_secured(spark: SparkSession, table: str, members: DataFrame, principal: str) -> DataFrame:
     """Read `table` as `principal`: the bound predicate is applied with the principal's groups.
 
-    With no binding every row is returned. A binding whose function or columns are missing
-    raises instead of reading unfiltered."""
+    With no binding in force every row is returned. A missing binding log, or a binding whose function
+    or columns are missing, raises instead of reading unfiltered."""
+    if not session.table_exists(spark, BINDINGS_TABLE):
+        raise RuntimeError(f"the log of row filters is missing, so {table} can't be read securely")
     spark.sql(f"REFRESH TABLE {session.qualified(table)}")
     df = spark.table(session.qualified(table))
     binding = current_binding(spark, table)
@@ -252,16 +248,7 @@ def read_secured(spark: SparkSession, table: str, members: DataFrame, principal:
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise RuntimeError(f"row filter columns {missing} of {table} are missing")
-    groups = [r[0] for r in principal_groups(members, principal)
-              .limit(PRINCIPAL_GROUPS_LIMIT + 1).collect()]
-    if len(groups) > PRINCIPAL_GROUPS_LIMIT:
-        raise ValueError(f"{principal} has more than {PRINCIPAL_GROUPS_LIMIT} groups")
+    groups = [r[0] for r in principal_groups(members, principal).collect()]
     groups_sql = "CAST(array(" + ", ".join(sql_literal(g) for g in sorted(groups)) + ") AS ARRAY<STRING>)"
     cols_sql = ", ".join(f"`{c}`" for c in columns)
     return df.filter(F.expr(f"{function}({cols_sql}, {groups_sql})"))
-
-
-def policy_column(function: str, columns: list[str], groups: list[str]) -> Column:
-    """The bound predicate as a Column, for use in other plans."""
-    groups_sql = "CAST(array(" + ", ".join(sql_literal(g) for g in sorted(groups)) + ") AS ARRAY<STRING>)"
-    return F.expr(f"{function}({', '.join(columns)}, {groups_sql})")

@@ -39,7 +39,7 @@ def feature_ingest(spark: SparkSession, data_dir: str, table: str = "geo_feature
                           g["ymax"].alias("ymax"), g["rings"].alias("rings"), g["valid"].alias("valid"))
     checked = f"{table}_checked"
     session.overwrite_table(parsed, checked, partition_by=["valid"])
-    base = session.table_location(spark, checked)
+    base = session.current_location(spark, checked)
     written = spark.read.parquet(base)
     for name, flag, cols in ((table, "true", [c for c in parsed.columns if c not in ("wkt", "valid")]),
                              (quarantine, "false", ["feature_id", "layer", "name", "wkt", "observed_at"])):

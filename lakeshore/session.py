@@ -1,13 +1,15 @@
 """Where written tables and stream checkpoints live.
 
-Tables are written as external Parquet tables in one database, at a location under the
-session's warehouse folder (shared storage on a cluster). A table that is rewritten while it
-is also read (an upsert) gets a new version folder and its name is repointed, so no reader
-sees a half-written table and Spark never overwrites a path it is reading."""
+Tables are external Parquet tables in one database. Every rewrite goes to a new version folder under the
+session's warehouse (shared storage on a cluster), and the table's name is then pointed at it. DataFrames
+planned before keep reading the old version. The newest complete version in storage is the table, so a
+session with an empty catalog finds what an earlier one wrote. A version is removed an hour after the
+same run replaced it."""
 
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 import zipfile
 from pathlib import Path
@@ -48,70 +50,104 @@ def ensure_database(spark: SparkSession) -> None:
 
 
 def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that holds a table's versions."""
     return _join(warehouse_root(spark), qualified(name).split(".")[-1])
 
 
+def _files(spark: SparkSession, path: str):
+    """The file system of `path`, and `path` as it names it."""
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def _new_version(spark: SparkSession, name: str) -> str:
+    return _join(table_location(spark, name), f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def stored_location(spark: SparkSession, name: str) -> str | None:
+    """The newest complete version of a table in storage; None if there is none or it was dropped."""
+    files, root = _files(spark, table_location(spark, name))
+    if not files.exists(root):
+        return None
+    marks = (f"{f.getPath()}/{mark}" for f in files.listStatus(root) if f.isDirectory() for mark in ("_SUCCESS", "_DROPPED")
+             if files.exists(_files(spark, f"{f.getPath()}/{mark}")[1]))
+    version, mark = max(marks, default="/_DROPPED").rsplit("/", 1)
+    return None if mark == "_DROPPED" else version
+
+
+def _point(spark: SparkSession, name: str, path: str) -> None:
+    """Make the catalog's table read the version at `path`."""
+    ensure_database(spark)
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(name)}")
+    spark.catalog.createTable(qualified(name), path=path, source="parquet")
+    if spark.sql(f"DESCRIBE TABLE {qualified(name)}").where("col_name = '# Partition Information'").count():
+        spark.sql(f"MSCK REPAIR TABLE {qualified(name)}")
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(qualified(name))
+    """Whether the table is in the catalog, or in storage, from where the catalog then learns of it."""
+    if spark.catalog.tableExists(qualified(name)):
+        return True
+    path = stored_location(spark, name)
+    if path:
+        _point(spark, name, path)
+    return path is not None
 
 
 def current_location(spark: SparkSession, name: str) -> str | None:
-    """Where table `name` currently stores its files, or None when it does not exist."""
+    """Where table `name` stores its files now, or None when it does not exist."""
     if not table_exists(spark, name):
         return None
-    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(name)}").collect():
-        if row[0] == "Location":
-            return row[1]
-    return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(name)}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"] if rows else None
+
+
+_REPLACED: list[tuple[float, str]] = []
+_WRITTEN: set[str] = set()
+KEEP_SECONDS = 3600
+
+
+def _retire(spark: SparkSession, path: str | None) -> None:
+    """Note that a version was replaced, and remove those of this run that were replaced long ago."""
+    if path in _WRITTEN:
+        _REPLACED.append((time.time(), path))
+    while _REPLACED and _REPLACED[0][0] < time.time() - KEEP_SECONDS:
+        files, place = _files(spark, _REPLACED.pop(0)[1])
+        files.delete(place, True)
 
 
 def overwrite_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
-    """Replace a table's rows and schema (`saveAsTable` in overwrite mode at a fixed location)."""
+    """Replace a table's rows and schema. `df` may read the table itself."""
     spark = df.sparkSession
-    ensure_database(spark)
-    located = current_location(spark, name)
-    if located is not None and located.rstrip("/").split(":")[-1] != table_location(spark, name).split(":")[-1]:
-        drop_table(spark, name)
-    writer = df.write.mode("overwrite").format("parquet").option("path", table_location(spark, name))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(qualified(name))
+    old, path = stored_location(spark, name), _new_version(spark, name)
+    df.write.partitionBy(*partition_by or []).parquet(path)
+    _WRITTEN.add(path)
+    _point(spark, name, path)
+    _retire(spark, old)
     return qualified(name)
 
 
 def append_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
     """Append rows to a table, creating it on first use."""
     spark = df.sparkSession
-    ensure_database(spark)
-    writer = df.write.mode("append").format("parquet")
     if not table_exists(spark, name):
-        writer = writer.option("path", table_location(spark, name))
+        return overwrite_table(df, name, partition_by)
+    writer = df.write.mode("append").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(qualified(name))
     return qualified(name)
 
 
-def write_new_version(df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
-    """Write `df` to a fresh version folder and repoint table `name` at it.
-
-    Used for upserts, where the new contents are computed from the current ones."""
-    spark = df.sparkSession
-    ensure_database(spark)
-    path = _join(warehouse_root(spark), "_versions", qualified(name).split(".")[-1], uuid.uuid4().hex)
-    writer = df.write.mode("errorifexists").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    spark.sql(f"DROP TABLE IF EXISTS {qualified(name)}")
-    spark.catalog.createTable(qualified(name), path=path, source="parquet")
-    if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {qualified(name)}")
-    return qualified(name)
-
-
 def drop_table(spark: SparkSession, name: str) -> None:
+    """Drop a table; the files of its last version stay for DataFrames that read them."""
     spark.sql(f"DROP TABLE IF EXISTS {qualified(name)}")
+    old = stored_location(spark, name)
+    if old:
+        files, mark = _files(spark, f"{_new_version(spark, name)}/_DROPPED")
+        files.create(mark).close()
+        _retire(spark, old)
 
 
 _SHIPPED: set[str] = set()

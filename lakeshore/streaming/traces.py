@@ -30,12 +30,12 @@ def refresh_hourly(spark: SparkSession, trace_table: str, hourly_table: str, day
     spark.sql(f"REFRESH TABLE {session.qualified(trace_table)}")
     stored = spark.table(session.qualified(trace_table)).filter(F.col("day").isin(days))
     view = tr.hourly_status(stored).withColumn("day", tr.utc_day(F.unix_millis("window_start")))
-    path = session.table_location(spark, hourly_table)
+    path = session.current_location(spark, hourly_table)
+    if path is None:
+        session.overwrite_table(view, hourly_table, partition_by=["day"])
+        return
     (view.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
-    if not session.table_exists(spark, hourly_table):
-        session.ensure_database(spark)
-        spark.catalog.createTable(session.qualified(hourly_table), path=path, source="parquet")
     spark.sql(f"MSCK REPAIR TABLE {session.qualified(hourly_table)}")
     spark.sql(f"REFRESH TABLE {session.qualified(hourly_table)}")
 

@@ -94,7 +94,7 @@ def test_grid_join_with_a_huge_polygon(spark, items):
 
 def test_point_on_an_edge_is_not_within_but_intersects(spark):
     df = spark.createDataFrame([("POINT(0 3)",), ("POINT(2 2)",)], "wkt string")
-    q = spatial.literal_geometry(spark, "POLYGON((0 0, 0 5, 5 5, 5 0, 0 0))")
+    q = spatial.literal_geometry(spark, "POLYGON((0 -1, 0 7, 5 3, 0 -1))")
     got = [(r.w, r.i) for r in spatial.with_geometry(df).select(
         geo.st_within(F.col("geom"), q).alias("w"), geo.st_intersects(F.col("geom"), q).alias("i")).collect()]
     assert got == [(False, True), (True, True)]

@@ -1,4 +1,4 @@
-"""Row security: golden cases on a nine-row sales table, odd rows, laws, and plan checks."""
+"""Row security: golden cases on a small table of bookings, odd rows, laws, and plan checks."""
 
 from __future__ import annotations
 
@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from lakeshore import session
 from lakeshore.operators import security as sec
 
-SALES = [(i + 1, uf, day, amount) for i, (uf, day, amount) in enumerate([
-    ("A", "2025-07-08", 100), ("A", "2025-07-09", 150), ("A", "2025-07-10", 200),
-    ("B", "2025-07-08", 110), ("B", "2025-07-09", 160), ("B", "2025-07-10", 210),
-    ("C", "2025-07-08", 120), ("C", "2025-07-09", 170), ("C", "2025-07-10", 220)])]
-GRANTS = [("G_A", "A"), ("G_B", "B"), ("G_C", "C")]
-EXPECTED = {(): (0, None), ("G_A",): (3, 450), ("G_B",): (3, 480), ("G_C",): (3, 510),
-            ("G_A", "G_B"): (6, 930), ("G_A", "G_C"): (6, 960), ("G_B", "G_C"): (6, 990),
-            ("G_A", "G_B", "G_C"): (9, 1440)}
+# made-up bookings: a refund, a region with one row, one with none
+SALES = [(1, "PE", "2024-01-31", 4250), (2, "MG", "2024-02-01", -975), (3, "PE", "2024-02-29", 60),
+         (4, "MG", "2024-05-17", 12000), (5, "AC", "2024-06-30", 7), (6, "PE", "2024-06-30", 333)]
+GRANTS = [("G_A", "PE"), ("G_B", "MG"), ("G_C", "AC"), ("G_C", "TO")]
+EXPECTED = {(): (0, None), ("G_A",): (3, 4643), ("G_B",): (2, 11025), ("G_C",): (1, 7),
+            ("G_A", "G_B"): (5, 15668), ("G_A", "G_C"): (4, 4650), ("G_B", "G_C"): (3, 11032),
+            ("G_A", "G_B", "G_C"): (6, 15675)}
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +44,7 @@ def test_every_group_subset(tables, groups):
 def test_semi_join_and_literal_paths_agree(tables, literal_limit):
     sales, grants, members = tables
     got = sec.visible_rows(sales, grants, members, _principal(("G_A", "G_C")), literal_limit=literal_limit)
-    assert sorted(r.entry_id for r in got.collect()) == [1, 2, 3, 7, 8, 9]
+    assert sorted(r.entry_id for r in got.collect()) == [1, 3, 5, 6]
 
 
 def test_odd_rows(spark):
@@ -93,21 +92,21 @@ def test_stored_policy_bind_replace_drop_and_overwrite(spark, tables):
     def read(principal):
         return sorted(r.entry_id for r in sec.read_secured(spark, table, members, principal).collect())
 
-    assert read(_principal(("G_B",))) == [4, 5, 6]
+    assert read(_principal(("G_B",))) == [2, 4]
     assert read(_principal(())) == []
-    # replace under the same name: G_B now sees C
+    # replace under the same name: G_B now sees AC
     sec.define_policy_function(spark, "sales_policy_test",
-                               spark.createDataFrame([("G_B", "C")], "group_name string, uf string"))
+                               spark.createDataFrame([("G_B", "AC")], "group_name string, uf string"))
     sec.set_row_filter(spark, table, fn, ["uf"])
     sec.set_row_filter(spark, table, fn, ["uf"])
-    assert read(_principal(("G_B",))) == [7, 8, 9]
+    assert read(_principal(("G_B",))) == [5]
     # overwrite the table: the binding stays in force
-    _load(spark, table, SALES + [(10, "C", "2025-07-11", 1)])
-    assert read(_principal(("G_B",))) == [7, 8, 9, 10]
+    _load(spark, table, SALES + [(10, "AC", "2024-07-11", 1)])
+    assert read(_principal(("G_B",))) == [5, 10]
     # drop (twice): every row again
     sec.drop_row_filter(spark, table)
     sec.drop_row_filter(spark, table)
-    assert len(read(_principal(()))) == 10
+    assert len(read(_principal(()))) == 7
 
 
 def test_broken_binding_fails_closed(spark, tables):
@@ -130,7 +129,7 @@ def test_policy_filter_reaches_the_scan(spark, tables):
     fn = sec.define_policy_function(spark, "sales_policy_plan", grants)
     sec.set_row_filter(spark, table, fn, ["uf"])
     plan = sec.read_secured(spark, table, members, _principal(("G_A",)))._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(uf), EqualTo(uf,A)]" in plan or "In(uf" in plan or "EqualTo(uf,A)" in plan
+    assert "PushedFilters: [IsNotNull(uf), EqualTo(uf,PE)]" in plan or "In(uf" in plan or "EqualTo(uf,PE)" in plan
 
 
 def test_validation_marks_reasons_in_order(spark):
@@ -141,3 +140,38 @@ def test_validation_marks_reasons_in_order(spark):
     got = {r.entry_id: (r.is_valid, list(r.reasons)) for r in sec.validate_bookings(df).collect()}
     assert got == {1: (True, []), 2: (False, ["uf", "date", "amount"]), 3: (False, ["date"]),
                    4: (False, ["uf", "date", "amount"])}
+
+
+def test_many_grants_and_groups(spark, tables):
+    sales, _, _ = tables
+    table = "sales_many_test"
+    _load(spark, table, SALES)
+    ids = spark.range(1_500)
+    grants = ids.select(F.concat(F.lit("G"), "id").alias("group_name"), F.when(F.col("id") == 1_499, "AC").otherwise(F.concat(F.lit("X"), "id")).alias("uf"))
+    members = ids.select(F.lit("p").alias("principal"), F.concat(F.lit("G"), "id").alias("group_name"))
+    sec.set_row_filter(spark, table, sec.define_policy_function(spark, "sales_policy_many", grants), ["uf"])
+    assert [r.entry_id for r in sec.read_secured(spark, table, members, "p").collect()] == [5]
+
+
+def test_a_reload_leaves_earlier_reads_whole(spark):
+    _load(spark, "sales_reload_test", SALES)
+    before = spark.table(session.qualified("sales_reload_test"))
+    _load(spark, "sales_reload_test", SALES[:1])
+    assert before.count() == len(SALES)
+    assert spark.table(session.qualified("sales_reload_test")).count() == 1
+
+
+def test_an_append_finds_a_table_that_the_catalog_lost(spark):
+    _load(spark, "sales_lost_test", SALES)
+    spark.sql(f"DROP TABLE {session.qualified('sales_lost_test')}")  # as after a restart without a stored catalog
+    session.append_table(spark.createDataFrame(SALES[:2], "entry_id bigint, uf string, date string, amount bigint"), "sales_lost_test")
+    assert spark.table(session.qualified("sales_lost_test")).count() == len(SALES) + 2
+    session.drop_table(spark, "sales_lost_test")
+    assert not session.table_exists(spark, "sales_lost_test")
+
+
+def test_a_lost_binding_log_raises(spark, tables, monkeypatch):
+    _load(spark, "sales_nolog_test", SALES)
+    monkeypatch.setattr(sec, "BINDINGS_TABLE", "no_such_log")
+    with pytest.raises(RuntimeError):
+        sec.read_secured(spark, "sales_nolog_test", tables[2], "p")
