@@ -184,7 +184,9 @@ def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
         graph = Shard(group["vec_id"].to_numpy()[first], both[first, 1:]).dump()
         return pa.table({"dimension": pa.array([dimension], pa.int32()), "graph": pa.array([graph], pa.binary())})
 
-    return written(rows.groupBy("dimension", "shard").applyInArrow(build, "dimension int, graph binary"), "graphs")
+    # a graph takes long to build from few bytes, so tasks are made by hand: most hold one shard
+    tasks = min(4 * shards, 8 * vectors.sparkSession.sparkContext.defaultParallelism + shards)
+    return written(rows.repartition(tasks, "dimension", "shard").groupBy("dimension", "shard").applyInArrow(build, "dimension int, graph binary"), "graphs")
 
 
 def nearest(index: DataFrame, queries: DataFrame, count: int = 20, beam: int = BEAM, block: int = QUERY_BLOCK) -> DataFrame:
