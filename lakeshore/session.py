@@ -15,6 +15,7 @@ import zipfile
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 DATABASE = "lakeshore"
 
@@ -73,15 +74,23 @@ def stored_location(spark: SparkSession, name: str) -> str | None:
     marks = (f"{f.getPath()}/{mark}" for f in files.listStatus(root) if f.isDirectory() for mark in ("_SUCCESS", "_DROPPED")
              if files.exists(_files(spark, f"{f.getPath()}/{mark}")[1]))
     version, mark = max(marks, default="/_DROPPED").rsplit("/", 1)
-    return None if mark == "_DROPPED" else version
+    if mark == "_DROPPED" or files.getContentSummary(_files(spark, version)[1]).getFileCount() < 2:
+        return None  # a version without data files has no schema either
+    return version
 
 
-def _point(spark: SparkSession, name: str, path: str) -> None:
-    """Make the catalog's table read the version at `path`."""
+def _point(spark: SparkSession, name: str, path: str, schema: StructType | None = None,
+           partition_by: list[str] | None = None) -> None:
+    """Make the catalog's table read the version at `path`, whose files tell the schema if none is given."""
     ensure_database(spark)
     spark.sql(f"DROP TABLE IF EXISTS {qualified(name)}")
-    spark.catalog.createTable(qualified(name), path=path, source="parquet")
-    if spark.sql(f"DESCRIBE TABLE {qualified(name)}").where("col_name = '# Partition Information'").count():
+    if schema and partition_by:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        spark.sql(f"CREATE TABLE {qualified(name)} ({columns}) USING parquet "
+                  f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{path}'")
+    else:
+        spark.catalog.createTable(qualified(name), path=path, source="parquet", schema=schema)
+    if partition_by or spark.sql(f"DESCRIBE TABLE {qualified(name)}").where("col_name = '# Partition Information'").count():
         spark.sql(f"MSCK REPAIR TABLE {qualified(name)}")
 
 
@@ -123,7 +132,7 @@ def overwrite_table(df: DataFrame, name: str, partition_by: list[str] | None = N
     old, path = stored_location(spark, name), _new_version(spark, name)
     df.write.partitionBy(*partition_by or []).parquet(path)
     _WRITTEN.add(path)
-    _point(spark, name, path)
+    _point(spark, name, path, df.schema, partition_by)
     _retire(spark, old)
     return qualified(name)
 
