@@ -84,7 +84,7 @@ def test_conversion_results_resume(spark, sf001):
     expected = sorted(tuple(r) for r in full.collect())
     # simulate a stop: keep only part of the rows, then rerun with resume
     part = full.filter(F.col("path") < "/landing/statements/p00/batch2")
-    session.write_new_version(part, "results_resume_test")
+    session.overwrite_table(part, "results_resume_test")
     again = dj.conversion_results(spark, sf001, resume=True, table="results_resume_test")
     assert sorted(tuple(r) for r in again.collect()) == expected
 
