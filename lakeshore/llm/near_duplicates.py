@@ -13,6 +13,8 @@ of such pairs. To avoid all pairs within a large group:
 2. in each band bucket, every node is compared with one pivot only, which differs from band to band, so
    that a node that is too far from one pivot meets others;
 3. then only pairs that share a bucket but not yet a group are compared, so no link between groups is lost.
+   A short mask of each set bounds how much two sets, or two groups of them, can share. The join drops
+   what the bound rules out, and only the rest is compared run by run.
 
 A text of fewer than five words is one run. A text without words is a copy only of an equal text, and
 a null text of none."""
@@ -21,10 +23,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.llm.tables import written
@@ -34,6 +38,8 @@ WORDS = 5
 THRESHOLD = 0.8
 BANDS, ROWS = 25, 6
 PIVOTS = 8
+MASK_WORDS = 8
+BLOCK = 500
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -78,8 +84,17 @@ def signatures(runs: np.ndarray, weights: np.ndarray, starts: np.ndarray, regist
     return winner.reshape(documents, registers)
 
 
+def masks(runs: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """A few 64-bit words per document, with a bit set for each of its runs; runs may share a bit."""
+    documents, bits = len(starts) - 1, 64 * MASK_WORDS
+    owner = np.repeat(np.arange(documents), np.diff(starts))
+    found = np.zeros(documents * bits, bool)
+    found[owner * bits + (mix(runs) % np.uint64(bits)).astype(np.int64)] = True
+    return pa.FixedSizeListArray.from_arrays(pa.array(np.packbits(found).view(np.int64)), MASK_WORDS).cast(pa.list_(pa.int64()))
+
+
 def sketch(docs: DataFrame) -> DataFrame:
-    """`doc_id`, two hashes of its set of runs (`a`, `b`), the `runs` themselves and a hash per band (`bands`)."""
+    """`doc_id`, two hashes of its set of runs (`a`, `b`), the `runs` themselves, their `mask` and a hash per band (`bands`)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -104,11 +119,12 @@ def sketch(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(whole[0], pa.int64()), pa.array(whole[1], pa.int64()),
                 pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(runs.astype(np.uint32).view(np.int32))),
+                masks(runs, starts),
                 pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.where(sizes > 0, BANDS, 0))]).astype(np.int32)), flat.filter(pa.array(full))),
-            ], ["doc_id", "a", "b", "runs", "bands"])
+            ], ["doc_id", "a", "b", "runs", "mask", "bands"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_batches(docs.select("doc_id", "text"), run, f"doc_id {kind}, a bigint, b bigint, runs array<int>, bands array<bigint>")
+    return map_batches(docs.select("doc_id", "text"), run, f"doc_id {kind}, a bigint, b bigint, runs array<int>, mask array<bigint>, bands array<bigint>")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -144,6 +160,37 @@ def similar(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFram
     return sides.where(shared >= threshold * (F.size("x") + F.size("y") - shared)).select("low", "high")
 
 
+def could_match(x: str, y: str, threshold: float) -> Column:
+    """False only if no set of side `x` and no set of side `y` can reach the threshold.
+
+    A side is one set or a group of sets: the bits that every set has (`every0_x` and so on), those that
+    some set has (`some0_x`), and the largest size. A bit that every set of one side has and none of the
+    other's stands for a run that the two don't share."""
+    apart = [F.bit_count(F.col(f"every{k}_{a}").bitwiseAND(F.bitwise_not(F.col(f"some{k}_{b}"))))
+             for a, b in ((x, y), (y, x)) for k in range(MASK_WORDS)]
+    return (1 + threshold) * reduce(add, apart) <= (1 - threshold) * (F.col(f"size_{x}") + F.col(f"size_{y}")) + 1e-6
+
+
+def across_groups(nodes: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (`low`, `high`) of `nodes` that share a band but not a group (`top`), without those that can't match.
+
+    Groups are compared before their members. A band with many groups is dealt out in blocks."""
+    side = lambda df, s: df.select(*(F.col(c).alias(c if c in ("band", "block") else f"{c}_{s}") for c in df.columns))
+    bits = lambda name, f: [f(F.col("mask")[k]).alias(f"{name}{k}") for k in range(MASK_WORDS)]
+    groups = written(nodes.groupBy("band", "top").agg(F.max("size").alias("size"), *bits("every", F.bit_and), *bits("some", F.bit_or)), "groups")
+    blocks = groups.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    groups = groups.join(blocks, "band")
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    once = groups.withColumn("block", F.pmod(F.xxhash64("top"), "blocks")).drop("blocks").repartition(tasks, "band", "block")
+    again = groups.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks").repartition(tasks, "band", "block")
+    near = (side(once, "a").join(side(again, "b"), ["band", "block"])
+            .where((F.col("top_a") < F.col("top_b")) & could_match("a", "b", threshold)).drop("block"))
+    one = nodes.select("band", "node", "top", "size", *bits("every", lambda c: c), *bits("some", lambda c: c))
+    return (near.join(side(one, "x").withColumnRenamed("top_x", "top_a"), ["band", "top_a"]).where(could_match("x", "b", threshold))
+            .join(side(one, "y").withColumnRenamed("top_y", "top_b"), ["band", "top_b"]).where(could_match("x", "y", threshold))
+            .select(F.least("node_x", "node_y").alias("low"), F.greatest("node_x", "node_y").alias("high")).distinct())
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """`doc_id` and `class_id`, the lowest `doc_id` of its group, per row of `docs`; other columns are not read."""
     sketches = written(sketch(docs), "sketches")
@@ -165,13 +212,9 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
 
     grouped = buckets.join(tops, "node", "left").withColumn("top", F.coalesce("top", "node")).select("band", "node", "size", "top")
     mixed = grouped.groupBy("band").agg(F.min("top").alias("x"), F.max("top").alias("y")).where("x < y").select("band")
-    grouped = written(grouped.join(mixed, "band", "left_semi"), "buckets")
-    groups = grouped.select("band", "top").distinct()
-    across = (groups.withColumnRenamed("top", "top_x").join(groups.withColumnRenamed("top", "top_y"), "band").where("top_x < top_y"))
-    side = lambda s: grouped.select("band", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "size", "top")))
-    rest = (across.join(side("x"), ["band", "top_x"]).join(side("y"), ["band", "top_y"]).where(fits(F.col("size_x"), F.col("size_y")))
-            .select(F.least("node_x", "node_y").alias("low"), F.greatest("node_x", "node_y").alias("high")).distinct()
-            .join(stars, ["low", "high"], "left_anti"))
+    mask = sketches.select(F.col("doc_id").alias("node"), "mask")
+    grouped = written(grouped.join(mixed, "band", "left_semi").join(mask, "node"), "buckets")
+    rest = across_groups(grouped, threshold).join(stars, ["low", "high"], "left_anti")
     more = written(similar(rest, sketches, threshold), "links")
     if not more.isEmpty():
         tops = components(links.unionByName(more))
