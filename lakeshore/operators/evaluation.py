@@ -21,10 +21,11 @@ OUTCOMES = ["improved", "regressed", "unchanged", "unjudged", "missing_a", "miss
 
 
 def canonical_json(text: Column) -> Column:
-    """A JSON object rewritten with sorted keys, no spaces between tokens and characters not
-    escaped beyond what JSON requires, so equal contents give equal text."""
-    m = F.from_json(text, "map<string,string>")
-    return F.when(m.isNotNull(), F.to_json(F.map_from_entries(F.array_sort(F.map_entries(m)))))
+    """A JSON object rewritten with sorted keys at every level, no spaces between tokens and characters
+    not escaped beyond what JSON requires, so equal contents give equal text. Values keep their types:
+    1 and "1" differ. NULL for anything but an object."""
+    plain = F.to_json(F.try_parse_json(text))
+    return F.when(plain.startswith("{"), plain)
 
 
 def dataset_candidates(found: DataFrame) -> DataFrame:

@@ -132,12 +132,15 @@ def test_reply_rules_on_made_up_replies(spark):
     # made-up model replies for the test
     replies = ['{"result": {"total_expenditures": 5, "total_profits": "1.5", "table_summary": []}}',
                '```json\n{"total_expenditures": 1}\n```', '{"total_expenditures": 1', "", None,
-               '{"result": {"a": 1}, "other": 2}', '{"total_expenditures": 2} trailing', '[{"a": 1}]']
+               '{"result": {"a": 1}, "other": 2}', '{"total_expenditures": 2} trailing', '[{"a": 1}]',
+               '{"total_profits": 1} x}', '{"total_profits": 1}{"total_profits": 2}', '{"total_profits": 1}] }',
+               "{'total_profits': 1}", '{"total_profits": "NaN"}']
     df = spark.createDataFrame([(i, r) for i, r in enumerate(replies)], "i int, reply string")
     got = [tuple(r) for r in df.select(inf.parse_financial_reply(F.col("reply")).alias("p"))
            .select("p.parse_ok", "p.total_expenditures", "p.total_profits").collect()]
     assert got == [(True, 5.0, None), (False, None, None), (False, None, None), (False, None, None),
-                   (False, None, None), (True, None, None), (False, None, None), (False, None, None)]
+                   (False, None, None), (True, None, None), (False, None, None), (False, None, None),
+                   *[(False, None, None)] * 4, (True, None, None)]
 
 
 def test_totals_check_and_current_reply(spark):

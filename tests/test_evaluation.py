@@ -58,6 +58,13 @@ def test_canonical_json_matches_python(spark, odd_dir):
         assert r.c == _canonical(r.inputs)
 
 
+def test_canonical_json_keeps_types_and_sorts_every_level(spark):
+    texts = ['{"b": {"d": 1, "c": [2, "2"]}, "a": "1"}', '{"a":"1","b":{"c":[2,"2"],"d":1}}', '{"a": 1}', "[1]", "{", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.c for r in df.select("i", ev.canonical_json(F.col("t")).alias("c")).orderBy("i").collect()]
+    assert got == ['{"a":"1","b":{"c":[2,"2"],"d":1}}'] * 2 + ['{"a":1}', None, None, None]
+
+
 def test_run_reports_on_made_up_feedback(spark):
     # made-up verdicts for the test: a re-score, a missing record, an unjudged verdict
     rows = [(1, "A", "t1", "r1", "s", False, 1), (2, "A", "t1", "r1", "s", True, 2), (3, "B", "t2", "r1", "s", True, 3),
@@ -101,6 +108,25 @@ def test_call_model_isolates_failures_and_skips_null_prompts(spark):
     assert got[3] == (None, None)
 
 
+def test_a_bad_request_or_a_short_answer_costs_its_neighbours_little():
+    sent = []
+
+    class Counting(_Flaky):
+        def complete(self, requests):
+            sent.extend(requests)
+            return super().complete(requests)
+
+    class Short:
+        def complete(self, requests):
+            return []
+
+    requests = [{"messages": [{"role": "user", "content": "FAIL" if i == 5 else "a"}]} for i in range(16)]
+    got = inf._complete(Counting(), requests, 2)
+    assert [i for i, (reply, error, _) in enumerate(got) if error] == [5] and [r for r, _, _ in got].count("A") == 15
+    assert len(sent) < 3 * len(requests) + 3
+    assert all(reply is None and "0 replies" in error for reply, error, _ in inf._complete(Short(), requests, 0))
+
+
 def test_email_application_and_traces(spark, sf001):
     requests = rt.requests_from_traces(spark.read.parquet(os.path.join(sf001, "traces.parquet")))
     accounts = spark.read.parquet(os.path.join(sf001, "crm_accounts.parquet"))
