@@ -1,9 +1,9 @@
 """Near-duplicate documents by ProbMinHash, banding and an exact check.
 
-A document is the set of its runs of five words, weighted by how often each occurs. In ProbMinHash
-every run arrives at random times, the sooner the heavier it is, and each arrival bids for a random
-register; the first arrival in a register wins it. Two documents agree in a register with the
-probability Jaccard similarity of their weighted runs. A run stops arriving once it can't win any more.
+A document is the set of its runs of five words; how often a run occurs doesn't matter. In ProbMinHash,
+here with equal weights, every run arrives at random times, and each arrival bids for a random register;
+the first arrival in a register wins it. Two documents agree in a register with a probability equal to
+the Jaccard similarity of their sets. A run stops arriving once it can't win any more.
 
 Documents that agree in a whole band of registers are candidates. A candidate pair counts if the exact
 Jaccard similarity of the two sets of runs reaches the threshold. Groups are the connected components
@@ -43,8 +43,8 @@ BLOCK = 500
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def weighted_runs(column: pa.Array, size: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct runs of words (32-bit hashes, sorted per row), their counts, and the runs before each row."""
+def distinct_runs(column: pa.Array, size: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs of words (32-bit hashes, sorted per row), and the runs before each row."""
     data, offsets = buffers(column)
     words, rows = word_hashes(data, offsets)
     lengths = np.diff(rows)
@@ -54,14 +54,12 @@ def weighted_runs(column: pa.Array, size: int = WORDS) -> tuple[np.ndarray, np.n
     runs, ends = shingle_hashes(words, rows, size)
     owner = np.repeat(np.arange(len(column), dtype=np.uint64), np.diff(ends))
     keys = np.sort(owner << np.uint64(32) | runs >> np.uint64(32))
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    counts = np.diff(np.append(first, len(keys)))
-    keys = keys[first]
+    keys = keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
     starts = np.searchsorted(keys, np.arange(len(column) + 1, dtype=np.uint64) << np.uint64(32))
-    return (keys & np.uint64(0xFFFFFFFF)), counts, starts
+    return (keys & np.uint64(0xFFFFFFFF)), starts
 
 
-def signatures(runs: np.ndarray, weights: np.ndarray, starts: np.ndarray, registers: int) -> np.ndarray:
+def signatures(runs: np.ndarray, starts: np.ndarray, registers: int) -> np.ndarray:
     """The run that wins each register, a line per document; a document without runs has zeros."""
     documents = len(starts) - 1
     owner = np.repeat(np.arange(documents), np.diff(starts))
@@ -72,9 +70,9 @@ def signatures(runs: np.ndarray, weights: np.ndarray, starts: np.ndarray, regist
     seed = mix(runs + _STEP)
     while len(runs):
         seed = mix(seed + _STEP)
-        time = time - np.log((seed >> np.uint64(11)).astype(float) * 2.0 ** -53 + 2.0 ** -54) / weights
+        time = time - np.log((seed >> np.uint64(11)).astype(float) * 2.0 ** -53 + 2.0 ** -54)
         bids = time < last[owner]
-        runs, weights, owner, time, seed = runs[bids], weights[bids], owner[bids], time[bids], seed[bids]
+        runs, owner, time, seed = runs[bids], owner[bids], time[bids], seed[bids]
         at = owner * registers + (mix(seed ^ _STEP) % np.uint64(registers)).astype(np.int64)
         np.minimum.at(first, at, time)
         won = first[at] == time
@@ -99,8 +97,8 @@ def sketch(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             text = batch.column("text")
-            runs, counts, starts = weighted_runs(text)
-            winners = signatures(runs, counts, starts, BANDS * ROWS).reshape(-1, BANDS, ROWS)
+            runs, starts = distinct_runs(text)
+            winners = signatures(runs, starts, BANDS * ROWS).reshape(-1, BANDS, ROWS)
             bands = np.zeros(winners.shape[:2], np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
             for k in range(ROWS):
                 bands = mix(bands * _STEP + winners[:, :, k])

@@ -82,6 +82,15 @@ def test_groups_of_near_copies_equal_all_pairs(spark):
     assert got == dict(enumerate(top))
 
 
+def test_near_copies_with_a_line_repeated_in_one_only_are_grouped(spark):
+    texts = []
+    for seed in range(20):
+        base, line = words(seed + 100, 300), words(seed + 200, 10)
+        texts += [" ".join(base + 200 * line), " ".join([*base[:150], "changed", *base[151:], *line, *line])]
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(table(spark, texts)).collect()}
+    assert got == {i: i - i % 2 for i in range(40)}
+
+
 def test_licences_are_found_by_likeness(spark):
     texts = [*ODD, "Text.\nreleased UNDER the MIT license\nmore text", "x\n\nAll rights reserved.", "the license of a driver"]
     got = {(r.doc_id, r.licence) for r in licences.scan_licences(table(spark, texts)).collect()}
