@@ -8,7 +8,7 @@ data's ends and checks them. Kinds:
   (international, 9 to 15 digits)
 * `iban`: an account number after the word IBAN, with right check digits
 * `account`: 6 to 17 digits after a word for an account
-* `login`: user name and password in a web address
+* `login`: user name and password in a web address, of any length; the user name may be empty
 
 Spans of one kind never overlap; those of two kinds may. Positions count characters."""
 
@@ -35,7 +35,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"[\s:]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
 _ACCOUNT = re.compile(r"(?:\s?(?:number|no\.?|nr\.?|n°))?[\s:#]{0,3}([0-9]{6,17})(?![0-9])", re.I)
-_LOGIN = re.compile(r"://([^\s/@:]{1,64}:[^\s/@]{1,64})@")
+_LOGIN = re.compile(r"://([^\s/@:]*+:[^\s/@]++)@")
 # words that announce an account number
 _ACCOUNT_CUES = ["account", "Account", "ACCOUNT", "acct", "Konto", "konto", "compte", "cuenta"]
 _IBAN_CUES = ["IBAN", "Iban", "iban"]

@@ -140,6 +140,15 @@ def test_personal_data_is_masked_and_columns_stay(spark):
     assert [r.text for r in got.orderBy("doc_id").collect()] == [*ODD, "ask [email] or [phone]", "IBAN: [iban], https://[login]/x"]  # the password and host read as an address too
 
 
+def test_logins_of_any_length_are_masked():
+    # made-up credentials
+    finder, secret = personal_data.Finder(), "s3cr:t" * 500
+    for login in (":secret", f"u:{secret}", f"{'u' * 100}:pw"):
+        text = f"see redis://{login}@cache:6379 now"
+        assert personal_data.masked(text, finder.spans(text)) == "see redis://[login]@cache:6379 now"
+    assert not finder.spans("http://host:x/a@b " + "://" * 1000 + "a:" * 100_000)
+
+
 def test_toxic_words_are_learned_from_whole_documents():
     rng, common = random.Random(8), words(9, 400)
     insults = ["blarghead", "snotlump", "grubface"]
