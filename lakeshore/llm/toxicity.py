@@ -7,10 +7,13 @@ machine is linear. Its weights can be added up per subsequence, which is the tab
 
 Labels mark whole documents, yet one sentence or word makes a document toxic. Training therefore
 picks the most telling word of each toxic document and repeats this as the machine improves, against
-the worst-scored words of clean documents. A document's score is that of its worst word."""
+the worst-scored words of clean documents. A word tells by its value and by how much more often it occurs
+in toxic documents than in clean ones, so a clean document that quotes an insult, or has a wrong label,
+doesn't hide it. A document's score is that of its worst word."""
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,6 +33,8 @@ PATTERNS = [(a, b, c, DECAY ** (c - 3)) for c in range(3, REACH + 1) for b in ra
 CODES = SYMBOLS ** 4
 _SPACED = regex.compile(r"(?<!\S)\p{L}(?:\s\p{L}){2,}(?!\S)")
 KEPT_WORDS = 400_000
+SURE = 3.0  # standard deviations from which a word of clean documents counts as a toxic one
+WEIGHT = 0.5  # of a standard deviation of `surplus`, against one of the machine's values
 
 
 def _codes() -> np.ndarray:
@@ -117,20 +122,40 @@ def linear_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float
     return v
 
 
-def train(texts: list[str], toxic: list[int], landmarks: int = 400, rounds: int = 4, seed: int = 7) -> ToxicWords:
-    """Fit on labelled documents. With only one label present, the machine gives every text 0 or 1."""
-    bags = [sorted(pieces(t or "")) for t in texts]
+def surplus(bad: np.ndarray, good: np.ndarray, all_bad: int, all_good: int) -> np.ndarray:
+    """How surely words occur more often in toxic documents (above 0) or in clean ones (below 0).
+
+    From the numbers of documents of each label with a word, and of all: the signed root of the likelihood
+    ratio against equal rates, in standard deviations."""
+    share = all_bad / (all_bad + all_good)
+    part = lambda seen, expected: seen * np.log(np.maximum(seen, 1e-9) / expected)
+    ratio = part(bad, (bad + good) * share) + part(good, (bad + good) * (1 - share))
+    return np.sign(bad / all_bad - good / all_good) * np.sqrt(2 * np.maximum(ratio, 0))
+
+
+def train(texts: list[str | None], toxic: list[int]) -> ToxicWords:
+    """Fit on labelled documents."""
+    return train_on_words([sorted(pieces(t or "")) for t in texts], toxic)
+
+
+def train_on_words(bags: list[list[str]], toxic: list[int], landmarks: int = 400, rounds: int = 4, seed: int = 7) -> ToxicWords:
+    """Fit on the distinct words of labelled documents. With only one label present, the machine gives every text 0 or 1."""
     good = [b for b, t in zip(bags, toxic) if not t]
     bad = [b for b, t in zip(bags, toxic) if t]
     nothing = np.zeros(CODES)
     if not good or not bad:
         return ToxicWords(nothing, 1.0, -50.0 if bad else 50.0)
     rng = np.random.default_rng(seed)
-    clean = sorted(set().union(*good))
-    known = set(clean)
-    bad_words = sorted({w for b in bad for w in b if w not in known})
+    bad_words = sorted(set().union(*bad))
     if not bad_words:
         return ToxicWords(nothing, 1.0, 50.0)
+    number = {w: i for i, w in enumerate(bad_words)}
+    inside = [np.array([number[w] for w in b], np.int64) for b in bad]
+    seen = np.bincount(np.concatenate(inside), minlength=len(bad_words))
+    in_clean = Counter(w for b in good for w in b)
+    more = surplus(seen, np.array([in_clean[w] for w in bad_words]), len(bad), len(good))
+    telling = {w for w, m in zip(bad_words, more) if m >= SURE}
+    clean = sorted(in_clean.keys() - telling)
 
     def presence(all_bags: list[list[str]]) -> np.ndarray:
         counts = np.zeros(CODES)
@@ -139,11 +164,10 @@ def train(texts: list[str], toxic: list[int], landmarks: int = 400, rounds: int
         return (counts + 0.5) / (len(all_bags) + 1)
 
     model = ToxicWords(np.log(presence(bad) / presence(good)), 1.0, 0.0)
-    number = {w: i for i, w in enumerate(bad_words)}
-    inside = [np.array([number[w] for w in b if w in number], np.int64) for b in bad]
     hard: list[str] = []
     for _ in range(rounds):
         values = model.values(bad_words)
+        values = values / (values.std() + 1e-9) + WEIGHT * more
         told = [bad_words[i[np.argmax(values[i])]] for i in inside if len(i)]
         worst = np.argsort(-model.values(clean), kind="stable")[:2000]
         hard = sorted({*hard, *(clean[i] for i in worst)})
@@ -155,7 +179,7 @@ def train(texts: list[str], toxic: list[int], landmarks: int = 400, rounds: int
         words = told + others
         x = np.column_stack([kernel(words, marks) @ root, np.ones(len(words))])
         y = np.repeat([1.0, -1.0], [len(told), len(others)])
-        v = linear_svm(x, y, np.repeat([1 / len(told), 10 / len(others)], [len(told), len(others)]))
+        v = linear_svm(x, y, np.repeat([1 / len(told), 10 / max(len(others), 1)], [len(told), len(others)]))
         table = nothing.copy()
         along = root @ v[:-1]
         for owner, code, weight in subsequences(marks):

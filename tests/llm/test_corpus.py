@@ -161,6 +161,17 @@ def test_toxic_words_are_learned_from_whole_documents():
     assert toxicity.Scorer(toxicity.train(["a"], [0])).score(["a"])[0] < 0.5
 
 
+def test_an_insult_quoted_in_clean_documents_is_learned():
+    rng, common = random.Random(12), words(13, 400)
+    text = lambda *more: " ".join(rng.sample(common, 40) + list(more))
+    # made-up insults, each of them in a clean document too
+    insults = ["blarghead", "snotlump", "grubface"]
+    texts = [text() for _ in range(147)] + [text(x) for x in insults] + [text(rng.choice(insults)) for _ in range(100)]
+    scorer = toxicity.Scorer(toxicity.train(texts, [0] * 150 + [1] * 100))
+    assert min(scorer.score([text(x) for x in insults])) >= 0.5
+    assert np.mean([s < 0.5 for s in scorer.score([text() for _ in range(100)])]) >= 0.98
+
+
 def test_suffixes_are_sorted():
     rng = random.Random(1)
     for _ in range(3000):
