@@ -215,19 +215,29 @@ def held_out(key: Column) -> Column:
     return F.coalesce(F.crc32(key.cast("string")) % 5 == 0, F.lit(False))
 
 
-def fit(docs: DataFrame, labels: DataFrame, rows_per_label: int = 2000, longest: int = 20_000) -> ToxicWords:
+def fit(docs: DataFrame, labels: DataFrame, rows_per_label: int = 2000) -> ToxicWords:
     """Train on at most `rows_per_label` documents of each label, none of them held out.
 
-    The rows are those with the lowest key hashes. Of a training text, `longest` characters are read."""
+    The rows are those with the lowest key hashes. Their whole texts are read; tasks reduce them to distinct words."""
     known = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
     chosen = None
     for label in (0, 1):
         part = known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_label)
         chosen = part if chosen is None else chosen.unionByName(part)
-    texts = docs.select("doc_id", F.substring("text", 1, longest).alias("text"))
-    rows = texts.join(F.broadcast(chosen.distinct()), "doc_id").collect()
-    rows.sort(key=lambda r: (r.doc_id, r.toxic, r.text or ""))
-    return train([r.text for r in rows], [r.toxic for r in rows])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            bags = pa.array([sorted(pieces(t or "")) for t in batch.column("text").to_pylist()], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), bags], ["doc_id", "toxic", "words"])
+
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id")
+    kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
+    found = map_batches(rows, run, f"doc_id {kinds['doc_id']}, toxic {kinds['toxic']}, words array<string>").toArrow()
+    # each word is one object, however many documents it is in
+    same: dict[str, str] = {}
+    bags = [[same.setdefault(w, w) for w in bag.as_py()] for bag in found["words"]]
+    known_rows = sorted(zip(found["doc_id"].to_pylist(), found["toxic"].to_pylist(), bags))
+    return train_on_words([bag for _, _, bag in known_rows], [toxic for _, toxic, _ in known_rows])
 
 
 def score_documents(docs: DataFrame, model: ToxicWords) -> DataFrame:

@@ -172,6 +172,16 @@ def test_an_insult_quoted_in_clean_documents_is_learned():
     assert np.mean([s < 0.5 for s in scorer.score([text() for _ in range(100)])]) >= 0.98
 
 
+def test_an_insult_late_in_a_long_document_is_learned(spark):
+    rng, common = random.Random(14), words(15, 400)
+    text = lambda *more: " ".join(rng.choices(common, k=4000) + list(more))
+    texts = [text(*["blarghead"] * (i % 2)) for i in range(200)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id bigint, toxic int")
+    scorer = toxicity.Scorer(toxicity.fit(table(spark, texts), labels))
+    scores = scorer.score([text(), text("blarghead"), text()])
+    assert [s >= 0.5 for s in scores] == [False, True, False]
+
+
 def test_suffixes_are_sorted():
     rng = random.Random(1)
     for _ in range(3000):
