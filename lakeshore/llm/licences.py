@@ -1,15 +1,19 @@
 """Licence texts and notices in documents, by likeness to templates.
 
-Compared are the lines of a document, its paragraphs and the document as a whole, in lower case and
-without punctuation. The measure is Dice's coefficient over distinct word pairs: twice the shared
-pairs, divided by the pairs of both. It can't reach a threshold if one side has many more pairs than
-the other, so a passage is compared only with templates of a fitting size.
+Texts are compared in lower case and without punctuation. The measure is Dice's coefficient over
+distinct word pairs: twice the shared pairs, divided by the pairs of both. A passage may start and end at
+any word, so a notice is found within a line as well as over several paragraphs.
+
+Dice's coefficient reaches a threshold t if the shared pairs, less t/2 for every pair of the passage, come to
+t/2 for every pair of the template. This sum grows pair by pair, so one pass over a document finds the
+passages where it is highest. Only documents that hold enough of a template's pairs need that pass.
 
 Everything is column expressions over one scan: no shuffle, no Python on executors."""
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,48 +62,94 @@ MPL was not distributed with this file, You can obtain one at http://mozilla.org
     ("all-rights-reserved", "All rights reserved."),
 ]
 _PUNCTUATION = r"[^\p{L}\p{N}]+"
+_PIECE = r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"
+_FOUND = "array<struct<shared:int,dice:double,licence:string,start:int,end:int>>"
 
 
 def _pairs_of(text: str) -> list[str]:
     words = re.sub(r"[\W_]+", " ", text.lower()).split()
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
 
 
 def _words(text: str) -> Column:
-    return F.split(F.trim(F.regexp_replace(F.lower(text), _PUNCTUATION, " ")), " ")
+    return F.split(F.trim(F.lower(F.regexp_replace(text, _PUNCTUATION, " "))), " ")
 
 
 def _pairs(words: str) -> Column:
-    """Distinct pairs of neighbouring words; the last word has no partner."""
+    """Pairs of neighbouring words; the last word has no partner."""
     after = F.slice(words, F.lit(2), F.size(words))
-    return F.array_distinct(F.filter(F.zip_with(words, after, lambda a, b: F.concat(a, F.lit(" "), b)), F.isnotnull))
+    return F.filter(F.zip_with(words, after, lambda a, b: F.concat(a, F.lit(" "), b)), F.isnotnull)
+
+
+def _passages(licence: str, template: list[str], threshold: float) -> Column:
+    """Passages of `pairs` that are like a template: `shared` pairs, `dice`, `licence`, first and last pair (from 0).
+
+    A passage ends where nothing is gained by going on, or where the template starts anew."""
+    known, cost = sorted(set(template)), threshold / 2
+    listed = lambda pairs: F.split(F.lit("|".join(pairs)), "[|]")
+    single = listed([p for p, n in Counter(template).items() if n == 1])
+    enough = cost * len(known) - 1e-9
+    spans = "array<struct<start:int,end:int>>"
+    hits = F.filter(F.transform("pairs", lambda p, i: F.struct(i.alias("at"), p.alias("pair"))), lambda h: h["pair"].isin(known))
+
+    def closed(a: Column) -> Column:
+        span = F.array(F.struct(a["start"].alias("start"), a["end"].alias("end")))
+        return F.when(a["best"] >= enough, F.concat(a["found"], span)).otherwise(a["found"])
+
+    def state(start: Column, last: Column, total: Column, seen: Column, best: Column, end: Column, found: Column) -> Column:
+        return F.struct(start.cast("int").alias("start"), last.cast("int").alias("last"), total.cast("double").alias("total"),
+                        seen.cast("array<string>").alias("seen"), best.cast("double").alias("best"),
+                        end.cast("int").alias("end"), found.cast(spans).alias("found"))
+
+    def step(a: Column, h: Column) -> Column:
+        left = a["total"] - cost * (h["at"] - a["last"] - 1)
+        again = F.array_contains(a["seen"], h["pair"])
+        more = left + 1 - cost
+        anew = (left <= 0) | ((a["best"] >= enough) & again & F.array_contains(single, h["pair"]))
+        go_on = lambda total, seen, best, end: state(a["start"], h["at"], total, seen, best, end, a["found"])
+        return (F.when(anew, state(h["at"], h["at"], F.lit(1 - cost), F.array(h["pair"]), F.lit(1 - cost), h["at"], closed(a)))
+                .when(again, go_on(left, a["seen"], a["best"], F.when(left >= a["best"], h["at"]).otherwise(a["end"])))
+                .when(more > a["best"], go_on(more, F.array_append(a["seen"], h["pair"]), more, h["at"]))
+                .otherwise(go_on(more, F.array_append(a["seen"], h["pair"]), a["best"], a["end"])))
+
+    none = F.lit(0)
+    found = F.aggregate(hits, state(none, none, none, F.array(), none, none, F.array()), step, closed)
+
+    def measured(span: Column) -> Column:
+        part = F.array_distinct(F.slice("pairs", span["start"] + 1, span["end"] - span["start"] + 1))
+        shared = F.size(F.array_intersect(part, listed(known)))
+        return F.struct(shared.alias("shared"), (2 * shared / (F.size(part) + len(known))).alias("dice"),
+                        F.lit(licence).alias("licence"), span["start"].alias("start"), span["end"].alias("end"))
+
+    held = F.size(F.array_intersect("known", listed(known)))
+    return F.when(held >= threshold / (2 - threshold) * len(known) - 1e-9, F.transform(found, measured)).otherwise(F.array().cast(_FOUND))
 
 
 def scan_licences(docs: DataFrame, threshold: float = 0.8,
                   templates: list[tuple[str, str]] | None = None) -> DataFrame:
     """One row per distinct passage of a document that is like a template: `doc_id`, `licence`, `dice`, `passage`.
 
-    The best template counts; of equal ones, the name that sorts last. A null or empty text has no
-    passages. Repeated rows give repeated results. Columns beyond `doc_id` and `text` are not read."""
+    Of passages that overlap, the one that shares most pairs with its template counts; of equal ones, the
+    better likeness, then the name that sorts last. A null or empty text has no passages. Repeated rows give
+    repeated results. Columns beyond `doc_id` and `text` are not read."""
     known = [(name, _pairs_of(text)) for name, text in (templates or TEMPLATES)]
-    ratio = threshold / (2 - threshold)
-    fits = lambda size, pairs: size.between(ratio * len(pairs) - 1e-9, len(pairs) / ratio + 1e-9)
-    # a word has a letter at least, so a passage has no more pairs than half its characters
-    fewest = ratio * min(len(p) for _, p in known)
-    most = max(len(p) for _, p in known) / ratio
+    fewest = threshold / (2 - threshold) * min(len(set(p)) for _, p in known)
+    every = sorted({p for _, pairs in known for p in pairs})
 
     # each step is a generator of one row, since Spark would otherwise put the step's expression in place
     # of each use of its column and compute it many times over
     once = lambda value: F.explode(F.array(value))
-    passages = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n\s*\n"), F.array("text")))
-    rows = (docs.select("doc_id", F.explode(passages).alias("passage")).where(F.length("passage") > 2 * fewest)
-            .select("doc_id", "passage", once(_words("passage")).alias("words"))
-            .select("doc_id", "passage", once(_pairs("words")).alias("pairs"))
-            .where(F.size("pairs").between(F.lit(fewest - 1e-9), F.lit(most + 1e-9))))
-    size = F.size("pairs")
-    likeness = [F.when(fits(size, p), F.struct(
-        (2 * F.size(F.array_intersect("pairs", F.split(F.lit("|".join(p)), "[|]"))) / (size + len(p))).alias("dice"),
-        F.lit(name).alias("licence"))) for name, p in known]
-    best = F.greatest(*likeness, F.struct(F.lit(0.0).alias("dice"), F.lit("").alias("licence")))
-    return (rows.select("doc_id", once(best).alias("best"), "passage").where(F.col("best.dice") >= threshold)
-            .select("doc_id", "best.licence", "best.dice", "passage"))
+    rows = (docs.select("doc_id", "text", once(_words("text")).alias("words"))
+            .select("doc_id", "text", once(_pairs("words")).alias("pairs"))
+            .select("doc_id", "text", "pairs", once(F.array_distinct(F.filter("pairs", lambda p: p.isin(every)))).alias("known"))
+            .where(F.size("known") >= fewest - 1e-9))
+    found = F.concat(*(_passages(name, pairs, threshold) for name, pairs in known))
+    apart = lambda kept, w: ~F.exists(kept, lambda k: (k["start"] <= w["end"]) & (w["start"] <= k["end"]))
+    best = F.aggregate(F.sort_array("found", asc=False), F.array().cast(_FOUND),
+                       lambda kept, w: F.when(apart(kept, w), F.array_append(kept, w)).otherwise(kept))
+    passage = lambda w: F.regexp_replace(F.array_join(F.slice("pieces", w["start"] + 1, w["end"] - w["start"] + 2), ""), r"\s+$", "")
+    return (rows.select("doc_id", "text", once(found).alias("found")).where(F.size("found") > 0)
+            .select("doc_id", once(best).alias("best"), F.regexp_extract_all("text", F.lit(_PIECE), F.lit(0)).alias("pieces"))
+            .select("doc_id", F.explode(F.array_distinct(F.transform("best", lambda w: F.struct(
+                w["licence"].alias("licence"), w["dice"].alias("dice"), passage(w).alias("passage"))))).alias("row"))
+            .select("doc_id", "row.*"))

@@ -97,6 +97,17 @@ def test_licences_are_found_by_likeness(spark):
     assert got == {(len(ODD), "MIT"), (len(ODD) + 1, "all-rights-reserved")}
 
 
+def test_licences_within_lines_and_over_paragraphs_are_found(spark):
+    mit = next(t for name, t in licences.TEMPLATES if name == "MIT" and len(t) > 500)
+    parts = mit.replace("conditions: ", "conditions:\n\n").replace("conditions:\n", "conditions:\n\n").replace("Software. THE", "Software.\n\nTHE")
+    other = " ".join(words(16, 500))
+    texts = ["This package is released under the MIT License, see the file LICENSE for details.",
+             f"{other}\n\n{parts}\n\n{other}", f"{parts}\n\nCopyright of somebody else\n\n{parts.replace('charge', 'cost')} {other}"]
+    got = sorted((r.doc_id, r.licence, round(r.dice, 2), r.passage) for r in licences.scan_licences(table(spark, texts)).collect())
+    assert got[:2] == [(0, "MIT", 1.0, "released under the MIT License,"), (1, "MIT", 1.0, parts)]
+    assert [(g[0], g[1]) for g in got[2:]] == [(2, "MIT")] * 2
+
+
 def test_reordered_benchmark_passages_are_found(spark):
     item = words(5, 24)
     texts = [*ODD, " ".join([*words(6, 40), *item, *words(7, 9)]), " ".join([*item[12:], "x", *item[:12]]), " ".join(item[:8])]
