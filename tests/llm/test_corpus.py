@@ -108,6 +108,12 @@ def test_licences_within_lines_and_over_paragraphs_are_found(spark):
     assert [(g[0], g[1]) for g in got[2:]] == [(2, "MIT")] * 2
 
 
+def test_lesser_and_affero_licences_are_told_from_the_general_one(spark):
+    texts = [f"This work is licensed under the GNU {kind}General Public License, version 3." for kind in ("", "Lesser ", "Affero ")]
+    got = {r.doc_id: r.licence for r in licences.scan_licences(table(spark, texts)).collect()}
+    assert got == {0: "GPL-3.0", 1: "LGPL-3.0", 2: "AGPL-3.0"}
+
+
 def test_reordered_benchmark_passages_are_found(spark):
     item = words(5, 24)
     texts = [*ODD, " ".join([*words(6, 40), *item, *words(7, 9)]), " ".join([*item[12:], "x", *item[:12]]), " ".join(item[:8])]
