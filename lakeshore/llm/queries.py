@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import bpe, contamination, language, licences, near_duplicates, neighbours, personal_data, repeats, sharding, toxicity
+from lakeshore.llm import (bpe, contamination, language, language_model, licences, near_duplicates, neighbours, personal_data,
+                           phrases, repeats, sharding, toxicity)
 from lakeshore.llm.tables import new_folder
 from lakeshore.sources.tables import table_path
 
@@ -76,3 +77,13 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     found = language.identify_documents(docs, language.learn_profiles(docs))
     return found.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def score_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of each document under a language model of the documents that aren't held out."""
+    return language_model.score_texts(_table(spark, data_dir, "documents"), language_model.subwords_path())
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
