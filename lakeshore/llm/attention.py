@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import numpy as np
 
-WINDOW, CONTEXT = 48, 12
-WIDTH, HIDDEN = 24, 24
+WINDOW, CONTEXT = 48, 8
+WIDTH, HIDDEN = 16, 16
 FLOOR = 0.01
-BATCH = 32
+BATCH = 32  # windows per training step
+SCORED = 64  # windows scored together
 
 _GAP = np.arange(WINDOW)[:, None] - np.arange(WINDOW)
 _SEEN = (_GAP >= 0).astype(np.float32)
@@ -114,15 +115,36 @@ def train(w: Weights, prior: np.ndarray, windows: np.ndarray, rate: float, seed:
 
 
 class Scorer:
-    """Log-probabilities of symbols under trained weights."""
+    """Log-probabilities of symbols under trained weights.
+
+    Whatever depends on one symbol alone is worked out once and looked up: its query, its key, what it adds
+    to h where it stands and where it is seen."""
 
     def __init__(self, w: Weights, prior: np.ndarray):
-        self.w, self.prior = w, prior
-        out = w["out"].T
-        self.mean = 2 * prior @ out
-        pairs = (out[:, :, None] * out[:, None, :]).reshape(len(out), -1)
+        self.prior = prior
+        self.query = w["embed"] @ w["query"] * np.float32(WIDTH ** -0.5)
+        self.key = w["embed"] @ w["key"]
+        self.own = w["embed"] @ w["own"] + w["bias"]
+        ones = np.ones((len(prior), 1), np.float32)  # the last column adds up to the attention's total
+        self.seen = np.hstack([w["embed"] @ w["value"] @ w["seen"], ones])
+        self.nearness = _SEEN * np.exp(w["distance"])[_GAP]
+        self.steep = float(np.linalg.norm(self.query, axis=1).max() * np.linalg.norm(self.key, axis=1).max()) > 60
+        self.out = np.ascontiguousarray(w["out"].T)
+        self.mean = 2 * prior @ self.out
+        pairs = (self.out[:, :, None] * self.out[:, None, :]).reshape(len(prior), -1)
         self.square = (prior @ pairs).reshape(-1, HIDDEN, HIDDEN)
-        self.columns = np.ascontiguousarray(out)
+
+    def hidden(self, symbols: np.ndarray, skipped: int) -> np.ndarray:
+        """h for every symbol of the windows but the first `skipped` of each."""
+        a = self.query[symbols[:, skipped:]] @ self.key[symbols].transpose(0, 2, 1)
+        if self.steep:
+            np.minimum(a, 60, out=a)
+        np.exp(a, out=a)
+        a *= self.nearness[skipped:]
+        y = a @ self.seen[symbols]
+        h = y[:, :, :-1] / y[:, :, -1:]
+        h += self.own[symbols[:, skipped:]]
+        return np.maximum(h, 0, out=h)
 
     def score(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Natural log-probability of each symbol but the first of each row.
@@ -134,19 +156,17 @@ class Scorer:
         number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         start = np.repeat(offsets[:-1], counts) + number * (WINDOW - CONTEXT)
         stop = np.repeat(offsets[1:] - 1, counts)
-        for i in range(0, len(start), BATCH):
-            place = start[i:i + BATCH, None] + np.arange(WINDOW)
-            counted = place < stop[i:i + BATCH, None]
-            counted[number[i:i + BATCH] > 0, :CONTEXT] = False
-            place = np.minimum(place, len(symbols) - 1)
-            x, *_, y = _attend(self.w, symbols[place])
-            at = np.flatnonzero(counted)
-            h = _hidden(self.w, x[at], y[at])
-            place = place.ravel()[at]
-            before, after = symbols[place], symbols[place + 1]
-            factor = 1 + np.einsum("ij,ij->i", h, self.columns[after])
-            total = np.matmul(self.square[before], h[:, :, None])[:, :, 0]
-            total += self.mean[before]
-            total = np.einsum("ij,ij->i", total, h) + np.float32(1 + FLOOR)
-            found[place + 1] = np.log(self.prior[before, after] * (factor * factor + np.float32(FLOOR)) / total)
+        for windows, skipped in ((number == 0, 0), (number > 0, CONTEXT)):
+            first, last = start[windows], stop[windows]
+            for i in range(0, len(first), SCORED):
+                place = first[i:i + SCORED, None] + np.arange(WINDOW)
+                h = self.hidden(symbols[np.minimum(place, len(symbols) - 1)], skipped)
+                counted = place[:, skipped:] < last[i:i + SCORED, None]
+                h, place = h[counted], place[:, skipped:][counted]
+                before, after = symbols[place], symbols[place + 1]
+                factor = 1 + np.einsum("ij,ij->i", h, self.out[after])
+                total = np.matmul(self.square[before], h[:, :, None])[:, :, 0]
+                total += self.mean[before]
+                total = np.einsum("ij,ij->i", total, h) + np.float32(1 + FLOOR)
+                found[place + 1] = np.log(self.prior[before, after] * (factor * factor + np.float32(FLOOR)) / total)
         return found
