@@ -98,8 +98,8 @@ def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     for owner, code, weight in subsequences(landmarks):
         np.add.at(table, (np.searchsorted(used, code), owner), weight)
     out = []
-    for start in range(0, len(words), 1000):
-        part = words[start:start + 1000]
+    for start in range(0, len(words), 100):
+        part = words[start:start + 100]
         found = np.zeros(len(part) * (len(used) + 1))
         for owner, code, weight in subsequences(part):
             row = np.minimum(np.searchsorted(used, code), len(used) - 1)
@@ -218,7 +218,8 @@ def held_out(key: Column) -> Column:
 def fit(docs: DataFrame, labels: DataFrame, rows_per_label: int = 2000) -> ToxicWords:
     """Train on at most `rows_per_label` documents of each label, none of them held out.
 
-    The rows are those with the lowest key hashes. Their whole texts are read; tasks reduce them to distinct words."""
+    The rows are those with the lowest key hashes. Their whole texts are read; tasks reduce them to distinct
+    words, and one task trains on these, so that only the finished machine reaches the driver."""
     known = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
     chosen = None
     for label in (0, 1):
@@ -230,14 +231,22 @@ def fit(docs: DataFrame, labels: DataFrame, rows_per_label: int = 2000) -> Toxic
             bags = pa.array([sorted(pieces(t or "")) for t in batch.column("text").to_pylist()], pa.list_(pa.string()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), bags], ["doc_id", "toxic", "words"])
 
+    def learn(found: pa.Table) -> pa.Table:
+        found = found.sort_by("doc_id").combine_chunks()
+        # each word is one object, however many documents it is in
+        words = found["words"].combine_chunks()
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        flat = [distinct[i] for i in coded.indices.to_numpy()]
+        ends = np.append(0, np.cumsum(words.value_lengths().to_numpy())).tolist()
+        model = train_on_words([flat[a:b] for a, b in zip(ends, ends[1:])], found["toxic"].to_pylist())
+        return pa.table({"weights": pa.array([model.weights.tobytes()], pa.binary()), "slope": [model.slope], "middle": [model.middle]})
+
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id")
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
-    found = map_batches(rows, run, f"doc_id {kinds['doc_id']}, toxic {kinds['toxic']}, words array<string>").toArrow()
-    # each word is one object, however many documents it is in
-    same: dict[str, str] = {}
-    bags = [[same.setdefault(w, w) for w in bag.as_py()] for bag in found["words"]]
-    known_rows = sorted(zip(found["doc_id"].to_pylist(), found["toxic"].to_pylist(), bags))
-    return train_on_words([bag for _, _, bag in known_rows], [toxic for _, toxic, _ in known_rows])
+    found = map_batches(rows, run, f"doc_id {kinds['doc_id']}, toxic {kinds['toxic']}, words array<string>")
+    model = found.groupBy().applyInArrow(learn, "weights binary, slope double, middle double").first()
+    return ToxicWords(np.frombuffer(model["weights"]), model["slope"], model["middle"]) if model else train_on_words([], [])
 
 
 def score_documents(docs: DataFrame, model: ToxicWords) -> DataFrame:
