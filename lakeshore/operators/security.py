@@ -164,30 +164,17 @@ def route_bookings(checked: DataFrame, clean_table: str, quarantine_table: str,
 # ---------------------------------------------------------------- stored policies
 
 
-def policy_body(grants_rows: list[tuple[str, str]], column: str = "uf") -> str:
-    """SQL boolean expression over `column` and `groups` for the given (group, value) grants."""
-    by_group: dict[str, set[str]] = {}
-    for group, code in grants_rows:
-        if group is not None and code is not None:
-            by_group.setdefault(group, set()).add(code)
-    if not by_group:
-        return "false"
-    terms = [f"(array_contains(groups, {sql_literal(g)}) AND {column} IN "
-             f"({', '.join(sql_literal(c) for c in sorted(codes))}))"
-             for g, codes in sorted(by_group.items())]
-    return " OR ".join(terms)
-
-
 def define_policy_function(spark: SparkSession, name: str, grants: DataFrame,
                            column: str = "uf") -> str:
     """Store the policy as a named, replaceable SQL function `name(<column> STRING, groups
     ARRAY<STRING>) -> BOOLEAN`. The caller's groups are an argument, so one function serves
-    every principal; with literal groups Catalyst folds it to a plain filter on `column`."""
-    rows = grants.select("group_name", column).distinct().collect()
-    session.ensure_database(spark)
+    every principal. The grants lie in the table `<name>_grants`, which the function looks up:
+    in a filter Spark makes this a left semi join, so policies may have any size."""
+    granted = session.overwrite_table(grants.select("group_name", column).where(f"{column} IS NOT NULL").distinct(), f"{name}_grants")
     fn = session.qualified(name)
-    spark.sql(f"CREATE OR REPLACE FUNCTION {fn}({column} STRING, groups ARRAY<STRING>) "
-              f"RETURNS BOOLEAN RETURN {policy_body([(r[0], r[1]) for r in rows], column)}")
+    short = fn.split(".")[-1]
+    spark.sql(f"CREATE OR REPLACE FUNCTION {fn}({column} STRING, groups ARRAY<STRING>) RETURNS BOOLEAN "
+              f"RETURN EXISTS (SELECT 1 FROM {granted} g WHERE g.{column} = {short}.{column} AND array_contains({short}.groups, g.group_name))")
     return fn
 
 
@@ -209,12 +196,48 @@ def _log_binding(spark: SparkSession, table: str, function: str | None, columns:
 def set_row_filter(spark: SparkSession, table: str, function: str, columns: list[str]) -> None:
     """Bind `function` to `table` on `columns`, replacing any earlier binding in one append."""
     _log_binding(spark, table, session.qualified(function), list(columns), True)
+    _publish_filter(spark, table, session.qualified(function), columns)
 
 
 def drop_row_filter(spark: SparkSession, table: str) -> None:
     """Remove the binding of `table`; dropping a missing binding does nothing."""
     if current_binding(spark, table) is not None:
+        columns = current_binding(spark, table)[1]
         _log_binding(spark, table, None, None, False)
+        _publish_filter(spark, table, None, columns)
+
+
+def _filter_name(table: str) -> str:
+    return f"{session.qualified(table)}_row_filter"
+
+
+def _publish_filter(spark: SparkSession, table: str, function: str | None, columns: list[str]) -> None:
+    """Let the views of `table` apply `function` from now on; without one they show all rows.
+
+    If the function doesn't exist, views have none to apply and fail."""
+    spark.sql(f"DROP FUNCTION IF EXISTS {_filter_name(table)}")
+    if function is None or spark.catalog.functionExists(function):
+        arguments = ", ".join(f"`{c}`" for c in columns)
+        typed = ", ".join(f"`{c}` STRING" for c in columns)
+        spark.sql(f"CREATE FUNCTION {_filter_name(table)}({typed}, groups ARRAY<STRING>) RETURNS BOOLEAN "
+                  f"RETURN {f'{function}({arguments}, groups)' if function else 'true'}")
+
+
+def create_secured_view(spark: SparkSession, view: str, table: str, members: str, principal: str) -> DataFrame:
+    """A view of this session that shows `principal` the rows of `table` which the bound policy allows.
+
+    `members` is a stored table of memberships. The view is kept as SQL text, so every SELECT on it looks up
+    the table, the policy and the memberships anew. A SELECT fails if the bound function, or the column that it
+    reads, is missing."""
+    binding = current_binding(spark, table)
+    if binding is None:
+        raise RuntimeError(f"{table} has no row filter to make a view with")
+    columns = ", ".join(f"`{c}`" for c in binding[1])
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT * FROM {session.qualified(table)}
+        WHERE {_filter_name(table)}({columns}, (
+            SELECT collect_set(group_name) FROM {session.qualified(members)} WHERE principal = {sql_literal(principal)}))""")
+    return spark.table(view)
 
 
 def current_binding(spark: SparkSession, table: str):
@@ -251,4 +274,7 @@ def read_secured(spark: SparkSession, table: str, members: DataFrame, principal:
     groups = [r[0] for r in principal_groups(members, principal).collect()]
     groups_sql = "CAST(array(" + ", ".join(sql_literal(g) for g in sorted(groups)) + ") AS ARRAY<STRING>)"
     cols_sql = ", ".join(f"`{c}`" for c in columns)
+    if len(columns) == 1 and session.table_exists(spark, f"{function}_grants"):
+        # says the same as the function, in a form that can reach the scan
+        df = visible_rows(df, spark.table(f"{function}_grants"), members, principal, columns[0])
     return df.filter(F.expr(f"{function}({cols_sql}, {groups_sql})"))

@@ -74,6 +74,27 @@ def _cells(geom: Column, cell, kind: str | None = None, level: Column | None = N
         F.sequence(gy0, gy1), lambda gy: F.struct(lvl.alias("level"), gx.alias("gx"), gy.alias("gy"))))))
 
 
+def segment_cells(ax: Column, ay: Column, bx: Column, by: Column, size: Column) -> Column:
+    """Grid cells (gx, gy) that a segment runs through, column by column.
+
+    A long segment gets about as many cells as it is long, not all those of its box. Where it runs along the
+    line between two cells, rounding may add the cell on the other side."""
+    low, high = F.least(ax, bx), F.greatest(ax, bx)
+
+    def height(x: Column) -> Column:
+        return F.when(high > low, ay + (x - ax) * (by - ay) / (bx - ax))
+
+    def column(gx: Column) -> Column:
+        ends = [height(F.greatest(low, F.least(high, (gx + k) * size))) for k in (0, 1)]
+        bottom = F.coalesce(F.least(*ends), F.least(ay, by))
+        top = F.when(high > low, F.greatest(*ends)).otherwise(F.greatest(ay, by))
+        room = (F.abs(bottom) + F.abs(top) + size) * 1e-9
+        rows = F.sequence(F.floor((bottom - room) / size), F.floor((top + room) / size))
+        return F.transform(rows, lambda gy: F.struct(gx.alias("gx"), gy.alias("gy")))
+
+    return F.flatten(F.transform(F.sequence(F.floor(low / size), F.floor(high / size)), column))
+
+
 def _level(geom: Column, cell: float, top: int) -> Column:
     """Smallest level L whose cells (size cell * 2^L) cover the box in at most CELLS_PER_AXIS
     cells per axis; 0 for points and small geometries. Capped at `top`, the coarsest level the

@@ -233,3 +233,13 @@ SELECT DISTINCT m.principal, m.group_name,
 FROM group_members m
 WHERE m.group_name NOT IN (SELECT group_name FROM row_grants)
 """
+
+
+def secured_revenue_view(spark: SparkSession, data_dir: str, principal: str = DEFAULT_PRINCIPAL, view: str = "my_revenue") -> DataFrame:
+    """Load revenue, policy and memberships, and read the revenue in plain SQL through `principal`'s own view."""
+    _, grants, members = _inputs(spark, data_dir)
+    load_revenue_table(spark, data_dir)
+    session.overwrite_table(members, "group_members")
+    sec.set_row_filter(spark, REVENUE_TABLE, sec.define_policy_function(spark, POLICY_FUNCTION, grants), ["uf"])
+    sec.create_secured_view(spark, view, REVENUE_TABLE, "group_members", principal)
+    return spark.sql(f"SELECT {', '.join(REVENUE_COLUMNS)} FROM {view}")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lakeshore import session
 from lakeshore.functions import geometry as geo
-from lakeshore.operators import spatial
+from lakeshore.functions import spatial_sql
+from lakeshore.operators import nearest, spatial
 from lakeshore.sources.tables import read_table
 
 DEFAULT_POLYGON = "POLYGON((450 450, 450 560, 560 560, 560 450, 450 450))"
@@ -121,3 +122,32 @@ def nearest_points_topk(spark: SparkSession, data_dir: str, x: float = 503.5, y:
     pts = spatial.with_geometry(_features(spark, data_dir).filter(F.col("layer") == "poi")
                                 .select("feature_id", "wkt"))
     return spatial.nearest_points(pts, x, y, k)
+
+
+def features_by_sql(spark: SparkSession, data_dir: str, polygon: str = DEFAULT_POLYGON, origin: str = DEFAULT_ORIGIN) -> DataFrame:
+    """Points inside `polygon` with their distance to `origin`, and routes that meet it, asked for in SQL.
+
+    Leaves the temporary views `points` and `lines` and the functions of `spatial_sql` in the session, for
+    more questions of this kind. Every row of both views is returned; invalid text gives nulls."""
+    spatial_sql.register(spark)
+    features = _features(spark, data_dir)
+    for view, layer in (("points", "poi"), ("lines", "route")):
+        features.where(F.col("layer") == layer).createOrReplaceTempView(view)
+    points = spark.sql("""
+        SELECT feature_id, layer, wkt,
+               ST_Within(ST_GeomFromWKT(wkt), ST_GeomFromWKT(:polygon)) AS within_polygon,
+               ST_Distance(ST_GeomFromWKT(wkt), ST_GeomFromWKT(:origin)) AS distance_from_origin,
+               CAST(NULL AS BOOLEAN) AS intersects_polygon
+        FROM points""", {"polygon": polygon, "origin": origin})
+    return points.unionByName(spark.sql("""
+        SELECT feature_id, layer, wkt, CAST(NULL AS BOOLEAN) AS within_polygon, CAST(NULL AS DOUBLE) AS distance_from_origin,
+               ST_Intersects(ST_GeomFromWKT(wkt), ST_GeomFromWKT(:polygon)) AS intersects_polygon
+        FROM lines""", {"polygon": polygon}))
+
+
+def nearest_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct valid point with the zone nearest to it and the distance, 0 inside the zone."""
+    features = _features(spark, data_dir).select("feature_id", "layer", "wkt").dropDuplicates(["feature_id"])
+    layer = lambda name, kind: spatial.with_geometry(features.where(F.col("layer") == name)).where(F.col("geom.kind") == kind)
+    return nearest.nearest_polygons(layer("poi", "point").select(F.col("feature_id").alias("point_id"), "geom"),
+                                    layer("zone", "polygon").select(F.col("feature_id").alias("zone_id"), "geom"))

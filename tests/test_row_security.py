@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import itertools
+import time
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lakeshore import session
@@ -175,3 +177,54 @@ def test_a_lost_binding_log_raises(spark, tables, monkeypatch):
     monkeypatch.setattr(sec, "BINDINGS_TABLE", "no_such_log")
     with pytest.raises(RuntimeError):
         sec.read_secured(spark, "sales_nolog_test", tables[2], "p")
+
+
+def test_a_view_follows_table_policy_and_memberships(spark, tables):
+    _, grants, members = tables
+    table, view = "sales_view_test", "my_sales"
+    _load(spark, table, SALES)
+    session.overwrite_table(members, "sales_members")
+    sec.set_row_filter(spark, table, sec.define_policy_function(spark, "sales_view_policy", grants), ["uf"])
+    person = _principal(("G_B",))
+    sec.create_secured_view(spark, view, table, "sales_members", person)
+    ids = lambda: sorted(r.entry_id for r in spark.sql(f"SELECT entry_id FROM {view}").collect())
+    expected = lambda g, m, rows: sorted(r.entry_id for r in sec.visible_rows(rows, g, m, person).collect())
+    rows = spark.createDataFrame(SALES, "entry_id bigint, uf string, date string, amount bigint")
+    assert ids() == expected(grants, members, rows) != []
+    # a reloaded table, each row twice
+    _load(spark, table, SALES * 2)
+    assert ids() == expected(grants, members, rows.union(rows))
+    _load(spark, table, SALES)
+    # another policy
+    other = spark.createDataFrame([("G_B", "SP"), ("G_NEW", "PE")], "group_name string, uf string")
+    sec.set_row_filter(spark, table, sec.define_policy_function(spark, "sales_view_policy_2", other), ["uf"])
+    assert ids() == expected(other, members, rows)
+    # other memberships
+    joined = members.union(spark.createDataFrame([(person, "G_NEW")], "principal string, group_name string"))
+    session.overwrite_table(joined, "sales_members")
+    assert ids() == expected(other, joined, rows) != expected(other, members, rows)
+    # a principal without groups sees nothing
+    sec.create_secured_view(spark, "no_sales", table, "sales_members", "nobody")
+    assert spark.table("no_sales").count() == 0
+    # a broken binding never shows unfiltered rows
+    spark.sql("DROP FUNCTION lakeshore.sales_view_policy_2")
+    with pytest.raises(AnalysisException):
+        ids()
+    sec.set_row_filter(spark, table, "lakeshore.no_such_policy", ["uf"])
+    with pytest.raises(AnalysisException):
+        ids()
+    sec.drop_row_filter(spark, table)
+    assert len(ids()) == len(SALES)
+
+
+def test_a_large_policy_reads_in_seconds(spark):
+    _load(spark, "sales_large_test", SALES)
+    ids = spark.range(12_000)
+    grants = ids.select(F.concat(F.lit("G"), "id").alias("group_name"), F.when(F.col("id") == 11_999, "AC").otherwise(F.concat(F.lit("X"), "id")).alias("uf"))
+    members = ids.select(F.lit("p").alias("principal"), F.concat(F.lit("G"), "id").alias("group_name"))
+    session.overwrite_table(members, "large_members")
+    sec.set_row_filter(spark, "sales_large_test", sec.define_policy_function(spark, "sales_policy_large", grants), ["uf"])
+    sec.create_secured_view(spark, "large_sales", "sales_large_test", "large_members", "p")
+    start = time.monotonic()
+    assert [r.entry_id for r in spark.table("large_sales").collect()] == [5]
+    assert time.monotonic() - start < 20

@@ -5,6 +5,9 @@ from __future__ import annotations
 
 import math
 import os
+import random
+import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,8 +16,9 @@ from pyspark.sql import functions as F
 import exact_geometry as X
 from conftest import data_root
 from lakeshore.functions import geometry as geo
+from lakeshore.functions import spatial_sql
 from lakeshore.functions.wkt import parse_wkt
-from lakeshore.operators import spatial
+from lakeshore.operators import nearest, spatial
 from lakeshore.plans import spatial_queries as sq
 
 TRIANGLE = "POLYGON((-6 -2, 6 -2, 0 10, -6 -2))"
@@ -160,3 +164,70 @@ def test_feature_ingest_keeps_each_valid_feature_once(spark, odd_dir):
     rows = pq.read_table(os.path.join(odd_dir, "geo_features.parquet")).to_pylist()
     valid = {r["feature_id"] for r in rows if X.parse(r["wkt"]) is not None}
     assert set(ids) == valid
+
+
+def test_sql_functions_say_the_same_as_the_jobs(spark, odd_dir):
+    points = sq.points_within_polygon(spark, odd_dir).select("feature_id", F.lit("poi"), "wkt", "within_polygon", "distance", F.lit(None))
+    lines = sq.lines_intersect_polygon(spark, odd_dir).select("feature_id", F.lit("route"), "wkt", F.lit(None), F.lit(None), "intersects_polygon")
+    assert Counter(map(tuple, sq.features_by_sql(spark, odd_dir).collect())) == Counter(map(tuple, [*points.collect(), *lines.collect()]))
+
+
+def test_sql_functions_in_where_and_join(spark):
+    spatial_sql.register(spark)
+    spark.createDataFrame([(1, "POINT(1 1)"), (2, "point ( 9 9 )"), (3, "POINT(3 3)"), (4, "POINT(x)"), (5, None)], "id int, wkt string").createOrReplaceTempView("places")
+    ring = "POLYGON((0 0, 0 6, 6 6, 6 0, 0 0), (2 2, 2 4, 4 4, 4 2, 2 2))"
+    spark.createDataFrame([(1, ring), (2, "LINESTRING(0 9, 9 9)"), (3, "POLYGON((0 0, 1 0, 1 1))")], "id int, wkt string").createOrReplaceTempView("shapes")
+    ask = lambda text: sorted(tuple(r) for r in spark.sql(text).collect())
+    assert ask(f"SELECT id FROM places WHERE st_within(St_GeomFromWkt(wkt), ST_GEOMFROMWKT('{ring}'))") == [(1,)]
+    assert ask("""SELECT p.id, s.id FROM places p JOIN shapes s
+                  ON ST_Intersects(ST_GeomFromWKT(p.wkt), ST_GeomFromWKT(s.wkt))""") == [(1, 1), (2, 2)]
+    distances = spark.sql("SELECT p.id, ST_Distance(ST_GeomFromWKT(p.wkt), ST_GeomFromWKT(s.wkt)) AS d FROM places p, shapes s WHERE s.id = 1").collect()
+    assert {r.id: r.d for r in distances} == {1: 0.0, 2: pytest.approx(18 ** 0.5), 3: 1.0, 4: None, 5: None}
+    assert spark.sql("SELECT ST_GeomFromWKT(wkt) AS g FROM shapes WHERE id = 2").first().g.x == [0.0, 9.0]
+
+
+def test_a_constant_polygon_is_parsed_when_the_query_is_planned(spark):
+    spatial_sql.register(spark)
+    spark.createDataFrame([("POINT(1 1)",)], "wkt string").createOrReplaceTempView("places")
+    plan = spark.sql("SELECT ST_Within(ST_GeomFromWKT(wkt), ST_GeomFromWKT('POLYGON((0 0, 0 7, 7 7, 0 0))')) FROM places")
+    assert "[0.0,0.0,7.0,0.0]" in plan._jdf.queryExecution().optimizedPlan().toString()
+
+
+def made_up_zones(seed: int) -> list[tuple[int, str]]:
+    """Triangles and rings, some of them far away from the others."""
+    rng = random.Random(seed)
+    zones = []
+    for i in range(30):
+        x, y, size = rng.choice([0, 0, 0, 5000]) + rng.randint(0, 60), rng.randint(0, 60), rng.randint(1, 20)
+        hole = f", ({x + 1} {y + 1}, {x + 1} {y + 2}, {x + 2} {y + 2}, {x + 1} {y + 1})" if size > 5 else ""
+        zones.append((i // 2 if i > 25 else i + 50, f"POLYGON(({x} {y}, {x} {y + size}, {x + size} {y + size}, {x + size} {y}, {x} {y}){hole})"))
+    return list({i: (i, w) for i, w in zones}.values())
+
+
+def to_zone(x: float, y: float, wkt: str) -> float:
+    """Distance from a place to a zone, edge by edge; 0 inside."""
+    best, odd = math.inf, False
+    for text in re.findall(r"\(([^()]+)\)", wkt):
+        ring = [tuple(map(float, p.split())) for p in text.split(",")]
+        for (ax, ay), (bx, by) in zip(ring, ring[1:]):
+            t = min(max(((x - ax) * (bx - ax) + (y - ay) * (by - ay)) / ((bx - ax) ** 2 + (by - ay) ** 2), 0), 1)
+            best = min(best, math.hypot(x - ax - t * (bx - ax), y - ay - t * (by - ay)))
+            odd ^= (ay > y) != (by > y) and x < ax + (y - ay) * (bx - ax) / (by - ay)
+    return 0.0 if odd else best
+
+
+def test_nearest_zone_equals_every_zone_measured(spark):
+    rng = random.Random(6)
+    zones = made_up_zones(5)
+    places = [(i, rng.choice([0, 2500, -9e5, 5000]) + rng.randint(-10, 160) / 2, rng.randint(-10, 160) / 2) for i in range(400)]
+    points = spatial.with_geometry(spark.createDataFrame([(i, f"POINT({x} {y})") for i, x, y in places], "point_id bigint, wkt string"))
+    shapes = spatial.with_geometry(spark.createDataFrame(zones, "zone_id bigint, wkt string"))
+    got = {r.point_id: r for r in nearest.nearest_polygons(points, shapes).collect()}
+    for i, x, y in places:
+        distances = {z: to_zone(x, y, w) for z, w in zones}
+        least = min(distances.values())
+        assert got[i].zone_id == min(z for z, d in distances.items() if d <= least + 1e-9)
+        assert got[i].distance == pytest.approx(least, abs=1e-9)
+    assert len(got) == len(places)
+    alone = nearest.nearest_polygons(points, shapes.limit(0)).collect()
+    assert len(alone) == len(places) and all(r.zone_id is None and r.distance is None for r in alone)
