@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lakeshore import session
 from lakeshore.operators import documents as docs
 from lakeshore.operators import inference as inf
+from lakeshore.operators import key_sentences, page_tables
 from lakeshore.sources.tables import read_table
 
 RESULTS_TABLE = "doc_conversion_results"
@@ -186,3 +187,43 @@ def financial_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stated totals against per-table sums for each file's current readable reply."""
     current = inf.current_replies(_t(spark, data_dir, "extraction_replies"))
     return inf.totals_check(inf.parsed_replies(current))
+
+
+def tables_from_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of the tables that the white space between words shows, and whether cell detection agrees."""
+    words = _t(spark, data_dir, "doc_words")
+    found = page_tables.compare_with_cells(page_tables.tables_from_words(words), words, _t(spark, data_dir, "doc_cells"))
+    return found.select("path", "page", "first_word", "table_no", "row_no", "col_no", "text", "agrees")
+
+
+TABLES_FROM_WORDS_SQL = f"""
+WITH w AS (SELECT * FROM doc_words WHERE x1 > x0 AND y1 > y0),
+gaps AS (SELECT *, coalesce(y0 - max(y1) OVER (PARTITION BY path, page ORDER BY y0, word_id
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS gap FROM w),
+lines AS (SELECT *, sum(CASE WHEN gap >= 12 THEN 1 ELSE 0 END) OVER d AS block, sum(CASE WHEN gap >= 3 THEN 1 ELSE 0 END) OVER d AS line
+          FROM gaps WINDOW d AS (PARTITION BY path, page ORDER BY y0, word_id ROWS UNBOUNDED PRECEDING)),
+spaces AS (SELECT *, coalesce(x0 - max(x1) OVER (PARTITION BY path, page, line ORDER BY x0, word_id
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS space FROM lines),
+parts AS (SELECT *, sum(CASE WHEN space >= 5 THEN 1 ELSE 0 END) OVER (PARTITION BY path, page, line ORDER BY x0, word_id
+                                                                       ROWS UNBOUNDED PRECEDING) AS part FROM spaces),
+cells AS (SELECT path, page, block, line, part, min(x0) AS edge, list(word_id ORDER BY word_id) AS words,
+                 string_agg(text, ' ' ORDER BY word_id) AS text FROM parts GROUP BY ALL),
+tables AS (SELECT path, page, block, min(line) AS top, row_number() OVER (PARTITION BY path, page ORDER BY block) - 1 AS table_no
+           FROM cells GROUP BY path, page, block HAVING count(DISTINCT line) > 1),
+edges AS (SELECT c.*, t.top, t.table_no, coalesce(edge - lag(edge) OVER (PARTITION BY path, page, block ORDER BY edge) > 5, false) AS new
+          FROM cells c JOIN tables t USING (path, page, block)),
+detected AS (SELECT path, page, list(word_id ORDER BY word_id) AS words FROM ({_ASSIGNED_SQL}) GROUP BY path, page, table_index, row_no, col_no)
+SELECT path, page, words[1] AS first_word, table_no, line - top AS row_no,
+       sum(new::INT) OVER (PARTITION BY path, page, block ORDER BY edge) AS col_no, text,
+       EXISTS (SELECT 1 FROM detected d WHERE d.path = e.path AND d.page = e.page AND d.words = e.words) AS agrees
+FROM edges e
+"""
+
+
+def document_key_sentences(spark: SparkSession, data_dir: str, table: str = "doc_key_sentences", summary_table: str = "doc_key_summaries") -> DataFrame:
+    """Score every sentence of the converted files by how central it is, and write a summary per file from the
+    five best. The sentences and the summaries are each kept in a table."""
+    scored = key_sentences.key_sentences(key_sentences.split_sentences(_t(spark, data_dir, "doc_elements")))
+    found = spark.table(session.overwrite_table(scored, table))
+    session.overwrite_table(key_sentences.summaries(found), summary_table)
+    return found

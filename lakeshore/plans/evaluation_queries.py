@@ -9,6 +9,7 @@ from lakeshore import session
 from lakeshore.operators import evaluation as ev
 from lakeshore.plans.assistant_queries import DEFAULT_CUTOFF_MS, DEFAULT_TRACE_NAME
 from lakeshore.operators import traces as tr
+from lakeshore.operators import thresholds
 from lakeshore.sources.tables import read_table
 
 DATASET_TABLE = "eval_dataset"
@@ -130,3 +131,8 @@ SELECT t.customer_name, v.scorer, count(*) FILTER (WHERE v.passed) AS passed,
 FROM v JOIN t ON t.trace_id = v.trace_id
 GROUP BY t.customer_name, v.scorer
 """
+
+
+def scorer_threshold_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where word-based scores can replace a judge: thresholds fitted to verdicts and tested on the latest run."""
+    return thresholds.fit_thresholds(read_table(spark, data_dir, "traces"), _feedback(spark, data_dir))

@@ -18,6 +18,7 @@ CHECKS = [
     (row_security, "visible_revenue_by_uf", "VISIBLE_REVENUE_BY_UF_SQL"),
     (row_security, "principal_visibility_summary", "PRINCIPAL_VISIBILITY_SUMMARY_SQL"),
     (row_security, "principal_grant_matrix", "PRINCIPAL_GRANT_MATRIX_SQL"),
+    (row_security, "secured_revenue_view", "VISIBLE_REVENUE_ROWS_SQL"),
     (row_security, "row_filter_bind_and_read", "ROW_FILTER_BIND_AND_READ_SQL"),
     (row_security, "row_filter_replace", "ROW_FILTER_REPLACE_SQL"),
     (row_security, "row_filter_drop", "ROW_FILTER_DROP_SQL"),
@@ -29,6 +30,7 @@ CHECKS = [
     (document_jobs, "doc_tables_markdown", "DOC_TABLES_MARKDOWN_SQL"),
     (document_jobs, "doc_table_inventory", "DOC_TABLE_INVENTORY_SQL"),
     (document_jobs, "duplicate_document_names", "DUPLICATE_DOCUMENT_NAMES_SQL"),
+    (document_jobs, "tables_from_words", "TABLES_FROM_WORDS_SQL"),
     (document_jobs, "financial_prompt_render", "FINANCIAL_PROMPT_RENDER_SQL"),
     (assistant_queries, "crm_documents", "CRM_DOCUMENTS_SQL"),
     (assistant_queries, "context_assemble", "CONTEXT_ASSEMBLE_SQL"),
