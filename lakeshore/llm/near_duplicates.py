@@ -12,7 +12,8 @@ of such pairs. To avoid all pairs within a large group:
 1. equal sets are one node from the start;
 2. in each band bucket, every node is compared with one pivot only, which differs from band to band, so
    that a node that is too far from one pivot meets others;
-3. then only pairs that share a bucket but not yet a group are compared, so no link between groups is lost.
+3. nodes outside a bucket's largest group are compared with several more members of that group;
+4. then only pairs that share a bucket but not yet a group are compared, so no link between groups is lost.
    A short mask of each set bounds how much two sets, or two groups of them, can share. The join drops
    what the bound rules out, and only the rest is compared run by run.
 
@@ -38,6 +39,7 @@ WORDS = 5
 THRESHOLD = 0.8
 BANDS, ROWS = 25, 6
 PIVOTS = 8
+MEMBERS = 8
 MASK_WORDS = 8
 BLOCK = 500
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -169,6 +171,19 @@ def could_match(x: str, y: str, threshold: float) -> Column:
     return (1 + threshold) * reduce(add, apart) <= (1 - threshold) * (F.col(f"size_{x}") + F.col(f"size_{y}")) + 1e-6
 
 
+def to_largest_groups(nodes: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (`low`, `high`) of each node outside the largest group of its band with MEMBERS members of that group.
+
+    In a large group of near copies some miss the pivots by little, and nearly all of these are close enough to
+    one of a few other members. Without this step each would meet the whole group."""
+    picked = F.array(*(F.min(F.struct(F.xxhash64(F.lit(i), "node").alias("turn"), "node", "size")) for i in range(MEMBERS)))
+    groups = nodes.groupBy("band", "top").agg(F.count("*").alias("n"), picked.alias("members"))
+    largest = groups.where("n > 1").groupBy("band").agg(F.max_by(F.struct("top", "members"), F.struct("n", "top")).alias("main"))
+    pairs = nodes.join(largest, "band").where("top <> main.top").select("node", "size", F.explode("main.members").alias("other"))
+    alike = F.least("size", "other.size") >= threshold * F.greatest("size", "other.size")
+    return pairs.where(alike).select(F.least("node", "other.node").alias("low"), F.greatest("node", "other.node").alias("high")).distinct()
+
+
 def across_groups(nodes: DataFrame, threshold: float) -> DataFrame:
     """Pairs (`low`, `high`) of `nodes` that share a band but not a group (`top`), without those that can't match.
 
@@ -208,11 +223,21 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
     links = written(similar(stars, sketches, threshold), "links")
     tops = components(links)
 
-    grouped = buckets.join(tops, "node", "left").withColumn("top", F.coalesce("top", "node")).select("band", "node", "size", "top")
-    mixed = grouped.groupBy("band").agg(F.min("top").alias("x"), F.max("top").alias("y")).where("x < y").select("band")
     mask = sketches.select(F.col("doc_id").alias("node"), "mask")
-    grouped = written(grouped.join(mixed, "band", "left_semi").join(mask, "node"), "buckets")
-    rest = across_groups(grouped, threshold).join(stars, ["low", "high"], "left_anti")
+
+    def mixed(tops: DataFrame) -> DataFrame:
+        """The nodes of those bands that hold several groups."""
+        grouped = buckets.join(tops, "node", "left").withColumn("top", F.coalesce("top", "node")).select("band", "node", "size", "top")
+        several = grouped.groupBy("band").agg(F.min("top").alias("x"), F.max("top").alias("y")).where("x < y").select("band")
+        return grouped.join(several, "band", "left_semi")
+
+    tried = written(to_largest_groups(mixed(tops), threshold).join(stars, ["low", "high"], "left_anti"), "pairs")
+    more = written(similar(tried, sketches, threshold), "links")
+    if not more.isEmpty():
+        links = links.unionByName(more)
+        tops = components(links)
+    rest = across_groups(written(mixed(tops).join(mask, "node"), "buckets"), threshold)
+    rest = rest.join(stars, ["low", "high"], "left_anti").join(tried, ["low", "high"], "left_anti")
     more = written(similar(rest, sketches, threshold), "links")
     if not more.isEmpty():
         tops = components(links.unionByName(more))
