@@ -170,13 +170,36 @@ def repeated_strings(sides: list[tuple[int, bytes, bytes]]) -> list[np.ndarray]:
     length = WINDOW - CORE + 1
     values = np.append(np.uint64(0), np.cumsum(mix((flat + 2).astype(np.uint64)) * powers(_BASE, len(flat)), dtype=np.uint64))
     at = np.repeat(np.array(starts), counts) + np.arange(sum(counts)) - np.repeat(np.cumsum(counts) - counts, counts)
-    string = np.zeros(len(flat), np.uint64)
-    string[at] = mix((values[at + length] - values[at]) * powers(_INVERSE, len(flat) + 1)[at])
-    order = np.array(suffix_array(letters))
-    same = (string[order[1:]] == string[order[:-1]]) & (string[order[1:]] != 0)
-    found = np.zeros(len(flat), bool)
-    found[order[1:][same]] = found[order[:-1][same]] = True
-    return np.split(found[at], np.cumsum(counts)[:-1])
+    string = mix((values[at + length] - values[at]) * powers(_INVERSE, len(flat) + 1)[at])
+    _, kind, times = np.unique(string, return_inverse=True, return_counts=True)
+    found = times[kind] > 1
+    # only strings whose hash occurs again can be equal to others, so only the text under them is sorted
+    edge = np.zeros(len(flat) + 1, np.int64)
+    np.add.at(edge, at[found], 1)
+    np.add.at(edge, at[found] + length, -1)
+    kept = np.flatnonzero(np.cumsum(edge[:-1]) > 0)
+    if len(kept):
+        last = np.diff(kept, append=len(flat) + 1) > 1
+        place = np.zeros(len(flat), np.int64)
+        place[kept] = np.arange(len(kept)) + np.cumsum(last) - last
+        text = np.insert(flat[kept], np.flatnonzero(last) + 1, -1)
+        found[found] = _has_equal(text, place[at[found]], length)
+    return np.split(found, np.cumsum(counts)[:-1])
+
+
+def _has_equal(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """For strings of `text`, whether a neighbour in the suffix array shares a prefix of at least `length` letters."""
+    order = np.array(suffix_array(text.tolist()))
+    wanted = np.zeros(len(text), bool)
+    wanted[starts] = True
+    pairs = np.flatnonzero(wanted[order[1:]] & wanted[order[:-1]])
+    found = np.zeros(len(text), bool)
+    for part in np.array_split(pairs, len(pairs) // 20_000 + 1):
+        one, other = order[part], order[part + 1]
+        letters = np.lib.stride_tricks.sliding_window_view(text, length)
+        same = (letters[one] == letters[other]).all(axis=1)
+        found[one[same]] = found[other[same]] = True
+    return found[starts]
 
 
 def _runs(found: np.ndarray) -> Iterator[tuple[int, int]]:
