@@ -6,8 +6,7 @@ of the new pairs are found by binary search over the sorted pair keys. A Python
 keeps the ids of what it has met, and starts afresh when that store is full.
 
 Vocabulary files of this kind (JSON of the `tokenizers` library: byte-level symbols, word ends
-marked, texts in lower case) are read where the job starts and sent to the tasks. Characters that
-Unicode added lately may count as letters here and as symbols in an older library."""
+marked, texts in lower case) are read where the job starts and sent to the tasks."""
 
 from __future__ import annotations
 
@@ -31,6 +30,14 @@ _NONE = np.int64(1 << 40)
 # str.split() also splits at these four, which the vocabulary's pattern takes as symbols
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _WHOLE = regex.compile(r"\S+")
+# letters and digits of Unicode 17 and later, in hexadecimal; the vocabulary's library (Unicode 16) takes them as symbols
+_NEWER = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128
+    1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
 
 
 def byte_symbols() -> list[str]:
@@ -40,6 +47,20 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+# capital letters that Python's Unicode doesn't know yet: first, last, and the distance to their small letters
+_CAPITALS = [(0x1C89, 0x1C89, 1), (0xA7CB, 0xA7CB, 0x264 - 0xA7CB), (0xA7CC, 0xA7CC, 1), (0xA7CE, 0xA7CE, 1), (0xA7D2, 0xA7D2, 1), (0xA7D4, 0xA7D4, 1),
+             (0xA7DA, 0xA7DA, 1), (0xA7DC, 0xA7DC, 0x19B - 0xA7DC), (0x10D50, 0x10D65, 32), (0x16EA0, 0x16EB8, 27)]
+_SMALL = {c: c + shift for first, last, shift in _CAPITALS for c in range(first, last + 1)} | {ord("Σ"): ord("σ")}
+
+
+def split_pattern(pattern: str) -> regex.Pattern:
+    """A vocabulary's split pattern, with letters, digits and symbols as in Unicode 16."""
+    newer = "".join("-".join(f"\\U{int(end, 16):08X}" for end in part.split("-")) for part in _NEWER.split())
+    for kind in ("L", "N"):
+        pattern = pattern.replace(f"[\\p{{{kind}}}]", f"[[\\p{{{kind}}}]--[{newer}]]")
+    return regex.compile(pattern.replace(r"[^\s\p{L}\p{N}]", rf"[[^\s\p{{L}}\p{{N}}]||[{newer}]]"), regex.V1)
+
+
 class Vocabulary:
     """Ids, merges and split pattern of one vocabulary file."""
 
@@ -123,7 +144,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.known: dict[str, bytes] = {}
-        self.split = regex.compile(vocabulary.pattern)
+        self.split = split_pattern(vocabulary.pattern)
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.added)) + ")")
 
     def words(self, piece: str) -> list[str]:
@@ -134,7 +155,7 @@ class Encoder:
                 found.append(part)
             else:
                 if not part.isascii():
-                    part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
+                    part = unicodedata.normalize("NFC", part).translate(_SMALL)
                 found += self.split.findall(part.lower())
         return found
 

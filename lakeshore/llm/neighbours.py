@@ -155,7 +155,8 @@ class Shard:
                 near = near[near >= 0]
                 scores = (self.vectors[near] * vector).sum(axis=1)
                 answers = []
-                for k in np.lexsort((near, -scores))[:count + 1]:
+                least = np.sort(scores)[::-1][:count + 1].min(initial=np.inf)
+                for k in np.flatnonzero(scores >= least):  # of equal scores all, since ids decide between them
                     same = self.ids[self.bounds[near[k]]:self.bounds[near[k] + 1]][:count + 1]
                     answers += [(-float(scores[k]), i) for i in same.tolist() if i != query]
                 yield from ((query, i, -s) for s, i in sorted(answers)[:count])

@@ -29,8 +29,9 @@ def encode_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffle_into_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and position of each document after a full shuffle into 40 shards."""
     path = new_folder(spark, "shards")
-    sharding.write_shuffled(_table(spark, data_dir, "documents").select("doc_id", "text"), path, SHARDS)
-    return sharding.shard_digests(spark.read.parquet(path), SHARDS)
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    sharding.write_shuffled(docs, path, SHARDS)
+    return sharding.shard_digests(sharding.read_shards(spark, path, docs.schema), SHARDS)
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lakeshore.session import ship_library
 
@@ -56,6 +57,12 @@ def write_shuffled(docs: DataFrame, path: str, shards: int, seed: int = 1, bucke
      .write.partitionBy("shard").parquet(path))
 
 
+def read_shards(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    """The rows that `write_shuffled` wrote for a table with these columns, none if it was empty."""
+    own = [f for f in columns if f.name not in ("bucket", "place", "shard")]
+    return spark.read.schema(StructType([*own, *(StructField(c, IntegerType()) for c in ("bucket", "place", "shard"))])).parquet(path)
+
+
 def with_slots(rows: DataFrame) -> DataFrame:
     """Add `slot`, a row's position in its shard from 0, to rows with `shard`, `bucket` and `place`."""
     sizes = rows.groupBy("shard", "bucket").agg(F.count("*").alias("size"))

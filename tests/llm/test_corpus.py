@@ -261,3 +261,26 @@ def test_empty_tables(spark, tmp_path):
     assert toxicity.score_documents(docs, toxicity.fit(docs, labels)).count() == 0
     assert language.identify_documents(docs, language.learn_profiles(docs)).count() == 0
     sharding.write_shuffled(docs, str(tmp_path / "none"), 3)
+
+
+def test_every_character_is_split_as_in_the_library():
+    reference = Tokenizer.from_file(bpe.vocabulary_path())
+    encoder = bpe.Encoder(bpe.Vocabulary(bpe.vocabulary_path()))
+    texts = [f"a{chr(c)}1" for c in range(0x21, 0x34000) if not 0xD800 <= c < 0xE000]
+    found = encoder.encode(texts)
+    different = [t for t, ids, own in zip(texts, reference.encode_batch(texts, add_special_tokens=False), found) if ids.ids != own.tolist()]
+    assert different == []
+
+
+def test_an_empty_table_has_no_shards(spark, tmp_path):
+    docs = table(spark, []).select("doc_id", "text")
+    sharding.write_shuffled(docs, str(tmp_path / "none"), 4)
+    assert sharding.shard_digests(sharding.read_shards(spark, str(tmp_path / "none"), docs.schema), 4).collect() == []
+
+
+def test_equal_neighbours_rank_by_id(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, [1.0, *rng.permutation([2.0, 0.0, 0.0, 0.0, 0.0, 1.0, 3.0]).tolist()]) for i in range(1, 61)] + [(0, [1.0] + [0.0] * 7)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest(neighbours.build_index(vectors), vectors.where("vec_id = 0")).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == list(range(1, 21)) and {r.score for r in found} == {1.0}
