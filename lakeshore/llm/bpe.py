@@ -3,7 +3,7 @@
 The distinct new words of a batch are encoded together. Their symbols lie in one flat array; in each
 round the lowest-ranked pair of every word is merged wherever it occurs in that word, and the ranks
 of the new pairs are found by binary search over the sorted pair keys. A Python worker
-keeps the ids of what it has met, and starts afresh when that store is full.
+keeps the ids of what it has met, and starts afresh when that store reaches KEPT_BYTES.
 
 Vocabulary files of this kind (JSON of the `tokenizers` library: byte-level symbols, word ends
 marked, texts in lower case) are read where the job starts and sent to the tasks."""
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.llm.texts import map_batches, slices
 
-KEPT_WORDS = 400_000
+KEPT_BYTES = 48 << 20
 _NONE = np.int64(1 << 40)
 # str.split() also splits at these four, which the vocabulary's pattern takes as symbols
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -144,6 +144,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.known: dict[str, bytes] = {}
+        self.size = 0
         self.split = split_pattern(vocabulary.pattern)
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.added)) + ")")
 
@@ -165,11 +166,12 @@ class Encoder:
         ids = dict(zip(new, encode_words(self.vocabulary, new)))
         ids |= {t: np.array([i], "<u4").tobytes() for t, i in self.vocabulary.added.items()}
         self.known.update((p, b"".join([ids[w] for w in words])) for p, words in zip(pieces, split))
+        self.size += sum(map(len, pieces)) * 5 + 180 * len(pieces)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, as unsigned 32-bit integers."""
-        if len(self.known) > KEPT_WORDS:
-            self.known = {}
+        if self.size > KEPT_BYTES:
+            self.known, self.size = {}, 0
         split = [_WHOLE.findall(t) if any(c in t for c in _SEPARATORS) else t.split() for t in texts]
         self.learn([p for p in set().union(*split) if p not in self.known])
         return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4") for pieces in split]

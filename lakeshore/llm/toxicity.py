@@ -32,7 +32,7 @@ DECAY = 0.6
 PATTERNS = [(a, b, c, DECAY ** (c - 3)) for c in range(3, REACH + 1) for b in range(2, c) for a in range(1, b)]
 CODES = SYMBOLS ** 4
 _SPACED = regex.compile(r"(?<!\S)\p{L}(?:\s\p{L}){2,}(?!\S)")
-KEPT_WORDS = 400_000
+KEPT_BYTES = 32 << 20
 SURE = 3.0  # standard deviations from which a word of clean documents counts as a toxic one
 WEIGHT = 0.5  # of a standard deviation of `surplus`, against one of the machine's values
 
@@ -83,8 +83,10 @@ class ToxicWords:
 
     def values(self, words: list[str]) -> np.ndarray:
         total = np.zeros(len(words))
-        for owner, code, weight in subsequences(words):
-            total += np.bincount(owner, self.weights[code] * weight, minlength=len(words))
+        for start in range(0, len(words), 5000):
+            part = words[start:start + 5000]
+            for owner, code, weight in subsequences(part):
+                total[start:start + 5000] += np.bincount(owner, self.weights[code] * weight, minlength=len(part))
         return total
 
     def probability(self, value: float) -> float:
@@ -195,18 +197,20 @@ def train_on_words(bags: list[list[str]], toxic: list[int], landmarks: int = 400
 
 
 class Scorer:
-    """Scores documents; keeps the values of the words met so far."""
+    """Scores documents; keeps the values of the words met so far, up to KEPT_BYTES."""
 
     def __init__(self, model: ToxicWords):
         self.model = model
         self.known: dict[str, float] = {}
+        self.size = 0
 
     def score(self, texts: list[str | None]) -> list[float]:
-        if len(self.known) > KEPT_WORDS:
-            self.known = {}
+        if self.size > KEPT_BYTES:
+            self.known, self.size = {}, 0
         bags = [pieces(t or "") for t in texts]
         new = [w for w in set().union(*bags) if w not in self.known]
         self.known.update(zip(new, self.model.values(new).tolist()))
+        self.size += sum(map(len, new)) + 180 * len(new)
         return [self.model.probability(max(map(self.known.__getitem__, bag))) if bag else 0.0 for bag in bags]
 
 
