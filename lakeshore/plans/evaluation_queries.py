@@ -9,7 +9,7 @@ from lakeshore import session
 from lakeshore.operators import evaluation as ev
 from lakeshore.plans.assistant_queries import DEFAULT_CUTOFF_MS, DEFAULT_TRACE_NAME
 from lakeshore.operators import traces as tr
-from lakeshore.operators import thresholds
+from lakeshore.operators import confidence, thresholds, upserts
 from lakeshore.sources.tables import read_table
 
 DATASET_TABLE = "eval_dataset"
@@ -136,3 +136,28 @@ GROUP BY t.customer_name, v.scorer
 def scorer_threshold_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where word-based scores can replace a judge: thresholds fitted to verdicts and tested on the latest run."""
     return thresholds.fit_thresholds(read_table(spark, data_dir, "traces"), _feedback(spark, data_dir))
+
+
+def run_compare_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scorer, how much better the latest run is than the one before, and how sure that is."""
+    feedback = _feedback(spark, data_dir)
+    runs = ev.latest_runs(feedback, 2)
+    if len(runs) < 2:
+        return spark.createDataFrame([], "scorer string, records bigint, difference double, low double, high double")
+    return confidence.difference_interval(feedback, runs[1], runs[0])
+
+
+def eval_dataset_daily_merge(spark: SparkSession, data_dir: str, table: str = "eval_dataset_daily", name: str = DEFAULT_TRACE_NAME) -> DataFrame:
+    """Merge each day's exported traces into the stored evaluation dataset, and tell what each merge did."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("logged_at") / 86_400_000_000).cast("int"))
+    found = (read_table(spark, data_dir, "traces").where((F.col("status") == "OK") & (tr.trace_name() == name))
+             .select("trace_id", "inputs", "timestamp_ms", day.alias("batch_date")).dropDuplicates(["trace_id"]))
+    session.checkpoint_root(spark)
+    found = found.where(ev.canonical_json(F.col("inputs")).isNotNull()).checkpoint()
+    upserts.create_dataset(spark, table)
+    report, records = [], 0
+    for row in found.select("batch_date").distinct().orderBy("batch_date").collect():
+        merged = upserts.upsert(spark, table, found.where(F.col("batch_date") == row.batch_date))
+        records += merged.inserted
+        report.append((row.batch_date, merged.inserted, merged.replaced, merged.unchanged, records))
+    return spark.createDataFrame(report, "batch_date date, inserted bigint, replaced bigint, unchanged bigint, records bigint")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeshore import session
 from lakeshore.operators import security as sec
+from lakeshore.operators import versions
 from lakeshore.sources.tables import read_table
 
 DEFAULT_PRINCIPAL = "analyst.two@corp.example"
@@ -243,3 +244,21 @@ def secured_revenue_view(spark: SparkSession, data_dir: str, principal: str = DE
     sec.set_row_filter(spark, REVENUE_TABLE, sec.define_policy_function(spark, POLICY_FUNCTION, grants), ["uf"])
     sec.create_secured_view(spark, view, REVENUE_TABLE, "group_members", principal)
     return spark.sql(f"SELECT {', '.join(REVENUE_COLUMNS)} FROM {view}")
+
+
+def revenue_table_diff(spark: SparkSession, data_dir: str, cutoff: str = "2026-01-01T00:00:00Z") -> DataFrame:
+    """What a cleaned reload changes: the bookings loaded before `cutoff` as they came, against all bookings
+    with an amount and with their region codes repaired. Both are stored as tables and then compared."""
+    bookings = read_table(spark, data_dir, "revenue_entries").select(*REVENUE_COLUMNS)
+    before = session.overwrite_table(bookings.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp")), "revenue_before")
+    repaired = bookings.where("amount IS NOT NULL").withColumn("uf", F.upper(F.trim("uf")))
+    return versions.table_difference(spark.table(before), spark.table(session.overwrite_table(repaired, "revenue_after")))
+
+
+REVENUE_TABLE_DIFF_SQL = """
+SELECT entry_id, uf, date, amount, loaded_at, count(*) FILTER (WHERE side = 0) AS copies_before, count(*) FILTER (WHERE side = 1) AS copies_after
+FROM (SELECT entry_id, uf, date, amount, loaded_at, 0 AS side FROM revenue_entries WHERE loaded_at < '2026-01-01 00:00:00+00'
+      UNION ALL SELECT entry_id, upper(trim(uf)), date, amount, loaded_at, 1 FROM revenue_entries WHERE amount IS NOT NULL)
+GROUP BY entry_id, uf, date, amount, loaded_at
+HAVING count(*) FILTER (WHERE side = 0) <> count(*) FILTER (WHERE side = 1)
+"""

@@ -19,6 +19,7 @@ CHECKS = [
     (row_security, "principal_visibility_summary", "PRINCIPAL_VISIBILITY_SUMMARY_SQL"),
     (row_security, "principal_grant_matrix", "PRINCIPAL_GRANT_MATRIX_SQL"),
     (row_security, "secured_revenue_view", "VISIBLE_REVENUE_ROWS_SQL"),
+    (row_security, "revenue_table_diff", "REVENUE_TABLE_DIFF_SQL"),
     (row_security, "row_filter_bind_and_read", "ROW_FILTER_BIND_AND_READ_SQL"),
     (row_security, "row_filter_replace", "ROW_FILTER_REPLACE_SQL"),
     (row_security, "row_filter_drop", "ROW_FILTER_DROP_SQL"),
