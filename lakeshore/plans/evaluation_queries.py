@@ -53,7 +53,8 @@ FROM ({_CURRENT_SQL}) GROUP BY run_id, scorer
 
 
 def _latest(spark: SparkSession, data_dir: str, n: int) -> list[str]:
-    return ev.latest_runs(_feedback(spark, data_dir), n)
+    """The latest runs; without any feedback a name that no run has, which gives empty reports."""
+    return ev.latest_runs(_feedback(spark, data_dir), n) or [""]
 
 
 def run_results(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:

@@ -156,3 +156,10 @@ def test_totals_check_and_current_reply(spark):
     assert got == {"p": (None, None), "q": (False, 9.5)}
     older = inf.totals_check(inf.parsed_replies(df.filter("reply_id = 1"))).first()
     assert (older.expenditures_match, older.profits_match) == (True, True)
+
+
+def test_a_reply_with_more_than_one_value_is_unreadable(spark):
+    # made-up replies
+    replies = {'{"total_profits":1}': True, '{"total_profits":1},"end"': False, '{"total_profits":1}],[1': False, '{"total_profits":1} {}': False}
+    rows = spark.createDataFrame([(r,) for r in replies], "reply string")
+    assert {r.reply: r.ok for r in rows.select("reply", inf.parse_financial_reply(F.col("reply"))["parse_ok"].alias("ok")).collect()} == replies

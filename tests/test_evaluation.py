@@ -18,6 +18,7 @@ from lakeshore.operators import retrieval as rt
 from lakeshore.operators import scoring as sc
 from lakeshore.plans import assistant_queries as aq
 from lakeshore.plans import evaluation_queries as eq
+from lakeshore.sources.schemas import SCHEMAS
 
 
 def _canonical(text):
@@ -159,3 +160,11 @@ def test_rule_scorers_on_made_up_emails(spark):
     for s in ["concise_communication", "mentions_contact_name", "professional_tone", "includes_next_steps"]:
         assert got[(2, s)][0] is False, s
     assert all(got[(3, s)] == (None, "no output to score") for s in sc.SCORERS)
+
+
+def test_reports_without_feedback_are_empty(spark, tmp_path):
+    for name in ("judge_feedback", "traces"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (eq.run_results, eq.run_compare, eq.scorer_pass_rate_by_customer,
+                eq.run_compare_confidence):
+        assert job(spark, str(tmp_path)).collect() == []
