@@ -5,10 +5,11 @@ The join is a grid join. Both sides are assigned to the square grid cells their
 cover, equi-joined on the cell and refined with the exact predicate, so no pair of rows is
 tested unless their boxes share a cell. The base cell is about the median polygon extent; a
 polygon too large for it goes to a coarser level (cell size doubled until its box spans at most
-a few cells per axis), and the other side is assigned to cells at every level in use, so no
-geometry is spread over an unbounded number of cells and no pair is missed. A pair whose boxes share several cells is kept only in
-the cell holding the lower-left corner of the two boxes' intersection, so each pair is produced
-exactly once without a de-duplicating shuffle. When the polygon side is small enough (its
+a few cells per axis), and the other side is assigned to cells at every level in use, so no pair is
+missed. A long line goes only to the cells it runs through, not to all those of its box. A pair whose
+boxes share several cells is kept only in the cell holding the lower-left corner of the two boxes'
+intersection, or for a long line in the first cell of the polygon's box that it enters, so each pair is
+produced exactly once without a de-duplicating shuffle. When the polygon side is small enough (its
 estimated size is checked first) it is broadcast and the large side is never shuffled, which
 also makes hot cells harmless; otherwise both sides shuffle on the cell and adaptive execution
 splits skewed cells.
@@ -17,7 +18,7 @@ splits skewed cells.
 from __future__ import annotations
 
 import math
-from typing import Iterator
+from typing import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,8 +75,24 @@ def _cells(geom: Column, cell, kind: str | None = None, level: Column | None = N
         F.sequence(gy0, gy1), lambda gy: F.struct(lvl.alias("level"), gx.alias("gx"), gy.alias("gy"))))))
 
 
-def segment_cells(ax: Column, ay: Column, bx: Column, by: Column, size: Column) -> Column:
-    """Grid cells (gx, gy) that a segment runs through, column by column.
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` names it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _steps(first: Column, last: Column, bounds: tuple[Column, Column] | None) -> Column:
+    """The whole numbers from `first` to `last` that lie within `bounds`."""
+    if bounds is None:
+        return F.sequence(first, last)
+    ends = F.struct(F.greatest(first, bounds[0]).alias("first"), F.least(last, bounds[1]).alias("last"))
+    return _once(ends, lambda e: F.when(e["first"] <= e["last"], F.sequence(e["first"], e["last"]))
+                 .otherwise(F.array().cast("array<bigint>")))
+
+
+def segment_cells(ax: Column, ay: Column, bx: Column, by: Column, size: Column,
+                  xs: tuple[Column, Column] | None = None, ys: tuple[Column, Column] | None = None) -> Column:
+    """Grid cells (gx, gy) that a segment runs through, column by column; only those with gx within `xs` and gy
+    within `ys`, if given.
 
     A long segment gets about as many cells as it is long, not all those of its box. Where it runs along the
     line between two cells, rounding may add the cell on the other side."""
@@ -86,13 +103,16 @@ def segment_cells(ax: Column, ay: Column, bx: Column, by: Column, size: Column)
 
     def column(gx: Column) -> Column:
         ends = [height(F.greatest(low, F.least(high, (gx + k) * size))) for k in (0, 1)]
-        bottom = F.coalesce(F.least(*ends), F.least(ay, by))
-        top = F.when(high > low, F.greatest(*ends)).otherwise(F.greatest(ay, by))
-        room = (F.abs(bottom) + F.abs(top) + size) * 1e-9
-        rows = F.sequence(F.floor((bottom - room) / size), F.floor((top + room) / size))
-        return F.transform(rows, lambda gy: F.struct(gx.alias("gx"), gy.alias("gy")))
+        span = F.struct(F.coalesce(F.least(*ends), F.least(ay, by)).alias("bottom"),
+                        F.coalesce(F.greatest(*ends), F.greatest(ay, by)).alias("top"))
+
+        def rows(s: Column) -> Column:
+            room = (F.abs(s["bottom"]) + F.abs(s["top"]) + size) * 1e-9
+            return _steps(F.floor((s["bottom"] - room) / size), F.floor((s["top"] + room) / size), ys)
+
+        return F.transform(_once(span, rows), lambda gy: F.struct(gx.alias("gx"), gy.alias("gy")))
 
-    return F.flatten(F.transform(F.sequence(F.floor(low / size), F.floor(high / size)), column))
+    return F.flatten(F.transform(_steps(F.floor(low / size), F.floor(high / size), xs), column))
 
 
 def _level(geom: Column, cell: float, top: int) -> Column:
@@ -105,10 +125,31 @@ def _level(geom: Column, cell: float, top: int) -> Column:
     return F.least(F.when(ratio <= 1, F.lit(0)).otherwise(F.ceil(F.log2(ratio))), F.lit(top)).cast("int")
 
 
-def _levels_cells(geom: Column, cell: float, levels: list[int], kind: str | None = None) -> Column:
-    """Cells of the geometry at each of `levels` (one cell per level for a point)."""
-    return F.flatten(F.transform(F.array(*[F.lit(lv) for lv in levels]),
-                                 lambda lv: _cells(geom, F.lit(cell) * F.pow(F.lit(2.0), lv), kind, lv)))
+# A line whose box covers more cells than this goes to the cells it runs through instead.
+BOX_CELLS = 16
+
+
+def _path_cells(segs: Column, size: Column, xs: tuple[Column, Column] | None = None,
+                ys: tuple[Column, Column] | None = None) -> Column:
+    """Cells (part, gx, gy) that each segment of a line runs through, `part` being the segment's number."""
+    return F.flatten(F.transform(segs, lambda s, i: F.transform(
+        segment_cells(s["ax"], s["ay"], s["bx"], s["by"], size, xs, ys),
+        lambda c: F.struct(i.alias("part"), c["gx"].alias("gx"), c["gy"].alias("gy")))))
+
+
+def _levels_cells(geom: Column, segs: Column, cell: float, levels: list[int]) -> Column:
+    """Cells (level, part, gx, gy) of the geometry at each of `levels`; `part` is -1 unless it is a long line."""
+    def at_level(lv: Column) -> Column:
+        size = F.lit(cell) * F.pow(F.lit(2.0), lv)
+        wide, high = (F.floor(geom[f"{a}max"] / size) - F.floor(geom[f"{a}min"] / size) + 1.0 for a in "xy")
+        path = F.transform(_path_cells(segs, size), lambda c: F.struct(
+            lv.alias("level"), c["part"].alias("part"), c["gx"].alias("gx"), c["gy"].alias("gy")))
+        box = F.transform(_cells(geom, size, None, lv), lambda c: F.struct(
+            lv.alias("level"), F.lit(-1).alias("part"), c["gx"].alias("gx"), c["gy"].alias("gy")))
+        long_line = geom["valid"] & (geom["kind"] == "linestring") & (wide * high > BOX_CELLS)
+        return F.when(long_line, path).otherwise(box)
+
+    return F.flatten(F.transform(F.array(*[F.lit(lv) for lv in levels]), at_level))
 
 
 def grid_cell_size(polygons: DataFrame, geom: str = "geom") -> float:
@@ -179,9 +220,9 @@ def spatial_join(left: DataFrame, right: DataFrame, predicate: str, left_geom: s
                         F.col("_cell.gy").alias("_ly")).drop("_cell"))
     else:
         items = (left.withColumn("_segs", segments(lg))
-                 .withColumn("_cell", F.explode(_levels_cells(lg, cell, levels)))
-                 .select("*", F.col("_cell.level").alias("_ll"), F.col("_cell.gx").alias("_lx"),
-                         F.col("_cell.gy").alias("_ly")).drop("_cell"))
+                 .withColumn("_cell", F.explode(_levels_cells(lg, F.col("_segs"), cell, levels)))
+                 .select("*", F.col("_cell.level").alias("_ll"), F.col("_cell.part").alias("_part"),
+                         F.col("_cell.gx").alias("_lx"), F.col("_cell.gy").alias("_ly")).drop("_cell"))
     if est <= BROADCAST_BYTES_LIMIT:
         polys = F.broadcast(polys)
     joined = items.join(polys, (F.col("_ll") == F.col("_gl")) & (F.col("_lx") == F.col("_gx"))
@@ -190,13 +231,17 @@ def spatial_join(left: DataFrame, right: DataFrame, predicate: str, left_geom: s
         test = geo.st_within_edges(F.col("_px"), F.col("_py"), rg, F.col("_edges"))
     else:
         # Keep a pair only in the cell (at the polygon's level) of the lower-left corner of the
-        # boxes' intersection.
+        # boxes' intersection, or in the first cell of the polygon's box that a long line enters.
         size = F.lit(cell) * F.pow(F.lit(2.0), F.col("_gl"))
         ref_x = F.greatest(lg["xmin"], rg["xmin"])
         ref_y = F.greatest(lg["ymin"], rg["ymin"])
-        joined = joined.filter((F.floor(ref_x / size) == F.col("_gx")) & (F.floor(ref_y / size) == F.col("_gy")))
+        corner = (F.floor(ref_x / size) == F.col("_gx")) & (F.floor(ref_y / size) == F.col("_gy"))
+        xs, ys = ((F.floor(rg[f"{a}min"] / size), F.floor(rg[f"{a}max"] / size)) for a in "xy")
+        first = F.get(_path_cells(F.col("_segs"), size, xs, ys), 0) == F.struct(
+            F.col("_part").alias("part"), F.col("_gx").alias("gx"), F.col("_gy").alias("gy"))
+        joined = joined.filter(F.when(F.col("_part") < 0, corner).otherwise(first))
         test = geo.st_intersects_edges(lg, rg, F.col("_edges"), F.col("_segs"))
-    return joined.filter(test).drop("_edges", "_segs", "_gl", "_gx", "_gy", "_ll", "_lx", "_ly", "_px", "_py")
+    return joined.filter(test).drop("_edges", "_segs", "_gl", "_gx", "_gy", "_ll", "_lx", "_ly", "_part", "_px", "_py")
 
 
 def _local_top_k(k: int):

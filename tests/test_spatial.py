@@ -120,6 +120,28 @@ def test_grid_join_does_not_depend_on_cell_size(spark, cell):
     assert a == b and len(a) > 0
 
 
+def test_long_lines_meet_each_zone_once(spark):
+    rng = random.Random(5)
+    zones = [(i, f"POLYGON(({x} {y}, {x + w} {y}, {x + w} {y + h}, {x} {y + h}, {x} {y}))") for i, (x, y, w, h) in enumerate(
+        (rng.randint(-40, 40), rng.randint(-40, 40), rng.choice([1, 2, 30]), rng.choice([1, 2])) for _ in range(400))]
+    lines = [(i, "LINESTRING(" + ", ".join(f"{rng.randint(-45, 45)} {rng.randint(-45, 45)}" for _ in range(rng.randint(2, 6))) + ")")
+             for i in range(40)] + [(40, "LINESTRING(3 -45, 3 45)"), (41, "LINESTRING(-45 3, 45 3, -45 3)")]
+    polys = spatial.with_geometry(spark.createDataFrame(zones, "zone_id bigint, zwkt string"), "zwkt", "zgeom")
+    items = spatial.with_geometry(spark.createDataFrame(lines, "item_id bigint, iwkt string"), "iwkt", "igeom")
+    got = sorted(tuple(r) for r in spatial.spatial_join(items, polys, "intersects", "igeom", "zgeom").select("item_id", "zone_id").collect())
+    rings = [[(i, X.parse(wkt)[1]) for i, wkt in side] for side in (lines, zones)]
+    assert got == sorted((i, z) for i, line in rings[0] for z, zone in rings[1] if X.intersects(line, zone))
+
+
+def test_a_line_of_200_000_units_over_unit_zones(spark):
+    zones = spark.range(0, 200_000, 100).select(F.col("id").alias("zone_id"), F.format_string(
+        "POLYGON((%1$d %1$d, %2$d %1$d, %2$d %2$d, %1$d %2$d, %1$d %1$d))", "id", F.col("id") + 1).alias("zwkt"))
+    line = spark.createDataFrame([(1, "LINESTRING(0.5 0.25, 200000.5 200000.25)")], "item_id bigint, iwkt string")
+    met = spatial.spatial_join(spatial.with_geometry(line, "iwkt", "igeom"), spatial.with_geometry(zones, "zwkt", "zgeom"),
+                               "intersects", "igeom", "zgeom")
+    assert met.count() == met.select("zone_id").distinct().count() == 2000
+
+
 def test_grid_join_level_at_an_exact_power_of_two(spark):
     # With base cell 1 the wide square spans exactly 3 * 2^29 cells, where the logarithm in
     # Spark rounds up past the coarsest level the points are assigned to.
