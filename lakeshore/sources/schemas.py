@@ -44,6 +44,7 @@ SCHEMAS: dict[str, str | T.StructType] = {
         T.StructField("spans", T.ArrayType(SPAN)),
         T.StructField("logged_at", T.TimestampType()),
     ]),
+    "span_timings": "timing_id bigint, trace_id string, span_id string, start_ms bigint, end_ms bigint",
     "judge_feedback": ("feedback_id bigint, run_id string, trace_id string, record_id string, "
                        "scorer string, passed boolean, rationale string, error string, created_at timestamp"),
 }

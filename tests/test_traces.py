@@ -7,7 +7,7 @@ import json
 import math
 import os
 from collections import defaultdict
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,6 +19,7 @@ from lakeshore.operators import traces as tr
 from lakeshore.operators.ranking import global_row_number
 from lakeshore.plans import assistant_queries as aq
 from lakeshore.sources.schemas import SCHEMAS
+from lakeshore.streaming import assembly
 from lakeshore.streaming import traces as st
 
 
@@ -151,3 +152,60 @@ def test_trace_search_ranks_follow_order(spark, odd_dir, cutoff):
     order = [(r.timestamp_ms, r.trace_id) for r in sorted(got, key=lambda r: r.rank)]
     assert order == sorted(order, key=lambda t: (-t[0], t[1]))
     assert [r.rank for r in sorted(got, key=lambda r: r.rank)] == list(range(1, len(got) + 1))
+
+
+def _plain_traces(spans, timings):
+    """The same traces from all events at once, in plain Python."""
+    times = defaultdict(list)
+    for trace, span, start, end in timings:
+        times[trace, span].append((start, end))
+    found = defaultdict(set)
+    for trace, span in spans:
+        found[trace].add(span)
+    rows = {}
+    for trace, distinct in found.items():
+        ends = []
+        for s in sorted(distinct, key=lambda s: (s[0] is not None, s[0] or "", str(s))):
+            known = times[trace, s[0]] if s[0] is not None else []
+            ends.append((*s, min((a for a, _ in known if a is not None), default=None), max((b for _, b in known if b is not None), default=None)))
+        ids = {s[0] for s in distinct}
+        whole = (sum(s[1] is None for s in distinct) == 1 and all(s[1] is None or s[1] in ids for s in distinct)
+                 and all(s[-1] is not None for s in ends))
+        rows[trace] = (ends, whole)
+    return rows
+
+
+def test_traces_from_late_and_repeated_span_events(spark, tmp_path):
+    def span(i, parent, name="step"):
+        return (i, parent, name, "CHAIN", '{"q": "é|\\n"}', None)
+
+    # Made-up events: t1 arrives child first, t2 lacks a parent, t3 has no times, t4 times only.
+    first = ([("t1", span("b", "a")), ("t1", span("b", "a")), ("t2", span("y", "x")), ("t3", span("r", None)), ("t5", span(None, None))],
+             [("t1", "b", 5, 9), ("t2", "y", 1, 2), ("t4", "z", 1, 2), ("t5", "r", 1, 2)])
+    second = ([("t1", span("a", None)), ("t1", span("b", "a")), ("t3", span("r", None, "other"))],
+              [("t1", "a", 1, None), ("t1", "a", 2, 11), ("t1", "b", 4, 6), ("t1", "b", 5, 9)])
+    third = ([("t2", span("x", None))], [("t2", "x", 0, 4)])
+    root, folders = str(tmp_path / "out"), [str(tmp_path / "spans"), str(tmp_path / "timings")]
+    released = []
+    for spans, timings in (first, second, third):
+        spark.createDataFrame(spans, assembly.SPAN_EVENT).coalesce(1).write.mode("append").parquet(folders[0])
+        spark.createDataFrame([(i, *t) for i, t in enumerate(timings)], SCHEMAS["span_timings"]).coalesce(1).write.mode("append").parquet(folders[1])
+        # Every run is a restart. With a quiet time of nothing, the next run releases what the last one left.
+        assembly.start_assembly(spark, *folders, root, quiet=timedelta(0), files_per_batch=1, delay="0 seconds").awaitTermination()
+        released.append(spark.read.schema(assembly.PART).parquet(f"{root}/parts").where("trace_id = 't2'").count())
+    got = {r.trace_id: ([tuple(s) for s in r.spans], r.complete) for r in assembly.read_traces(spark, root).collect()}
+    assert got == _plain_traces(*[sum((part[k] for part in (first, second, third)), []) for k in (0, 1)])
+    assert got["t1"][1] and got["t2"][1] and not got["t3"][1] and "t4" not in got
+    # t2 was released after the first run; its late event opened it again.
+    assert released == [0, 1, 1]
+    assert assembly.open_parts(spark, root).where("trace_id = 't2'").count() == 1
+
+
+def test_open_traces_are_read_from_the_state(spark, tmp_path):
+    root, folders = str(tmp_path / "out"), [str(tmp_path / "spans"), str(tmp_path / "timings")]
+    spark.createDataFrame([("t", ("a", None, "n", "CHAIN", None, None))], assembly.SPAN_EVENT).write.parquet(folders[0])
+    spark.createDataFrame([(1, "t", "a", 3, 4)], SCHEMAS["span_timings"]).write.parquet(folders[1])
+    assembly.start_assembly(spark, *folders, root).awaitTermination()
+    assert spark.read.schema(assembly.PART).parquet(f"{root}/parts").count() == 0
+    [row] = assembly.read_traces(spark, root).collect()
+    assert (row.trace_id, row.complete, [tuple(s) for s in row.spans]) == ("t", True, [("a", None, "n", "CHAIN", None, None, 3, 4)])
