@@ -146,3 +146,19 @@ def latest_runs(feedback: DataFrame, n: int = 2) -> list[str]:
     rows = (feedback.groupBy("run_id").agg(F.min("created_at").alias("_s"))
             .orderBy(F.col("_s").desc(), F.col("run_id").desc()).limit(n).collect())
     return [r["run_id"] for r in rows]
+
+
+def review_queue(traces: DataFrame, feedback: DataFrame) -> DataFrame:
+    """Evaluated emails that a person should look at: a judge gave no verdict on them, or changed its mind.
+
+    Lists the judges of either kind per run and trace; emails that were only failed are clear cases."""
+    latest = F.max_by("passed", F.struct("created_at", "feedback_id"))
+    judged = (feedback.groupBy("run_id", "trace_id", "scorer")
+              .agg(latest.isNull().alias("open"), (F.count_distinct("passed") == 2).alias("turned")))
+    doubts = (judged.where("open OR turned").groupBy("run_id", "trace_id")
+              .agg(*[F.array_sort(F.collect_list(F.when(F.col(flag), F.col("scorer")))).alias(name)
+                     for flag, name in (("open", "unjudged"), ("turned", "reversed"))]))
+    reply = F.try_variant_get(F.try_parse_json("outputs"), "$.email", "variant")
+    email = F.when(F.schema_of_variant(reply) == "STRING", F.try_variant_get(reply, "$", "string"))
+    emails = traces.select("trace_id", email.alias("email")).where("email IS NOT NULL").dropDuplicates(["trace_id"])
+    return doubts.join(emails, "trace_id").select("run_id", "trace_id", "email", "unjudged", "reversed")

@@ -186,3 +186,18 @@ def error_breakdown(traces: DataFrame) -> DataFrame:
          .select(utc_day().alias("day"), "status", "error", customer_name().alias("customer_name")))
     return t.groupBy("day", "status", "error").agg(F.count(F.lit(1)).alias("calls"),
                                                    F.count_distinct("customer_name").alias("customers"))
+
+
+def span_latency(traces: DataFrame, timings: DataFrame, span_types: tuple[str, ...] = ("RETRIEVER", "CHAT_MODEL")) -> DataFrame:
+    """Per UTC day and span name, the mean time that a call spends in such spans and its share of the call.
+
+    A call may run one span several times. Timings that end before they start, or not at all, don't count."""
+    calls = unique_traces(traces.where("duration_ms > 0"), ["trace_id", "timestamp_ms", "duration_ms", "spans"])
+    spans = (calls.select("trace_id", utc_day().alias("day"), "duration_ms", F.explode("spans").alias("s"))
+             .where(F.col("s.span_type").isin(*span_types))
+             .select("trace_id", "day", "duration_ms", "s.span_id", F.col("s.name").alias("span_name"), "s.span_type").distinct())
+    ended = timings.where("end_ms >= start_ms").dropDuplicates(["timing_id"])
+    per_call = (spans.join(ended, ["trace_id", "span_id"]).groupBy("trace_id", "day", "duration_ms", "span_name", "span_type")
+                .agg(F.sum(F.col("end_ms") - F.col("start_ms")).alias("ms")))
+    return (per_call.groupBy("day", "span_name", "span_type")
+            .agg(F.count(F.lit(1)).alias("calls"), F.avg("ms").alias("avg_span_ms"), F.avg(F.col("ms") / F.col("duration_ms")).alias("avg_share")))

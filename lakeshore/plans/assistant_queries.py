@@ -176,3 +176,20 @@ SELECT CAST(epoch_ms(timestamp_ms) AS DATE) AS day, status, error, count(*) AS c
        count(DISTINCT json_extract_string(inputs, '$.customer_name')) AS customers
 FROM t GROUP BY ALL
 """
+
+
+def trace_span_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of a call's duration goes to retrieval and to the model, per UTC day and span name."""
+    return tr.span_latency(_traces(spark, data_dir), read_table(spark, data_dir, "span_timings"))
+
+
+TRACE_SPAN_LATENCY_SQL = """
+WITH t AS (SELECT DISTINCT trace_id, CAST(epoch_ms(timestamp_ms) AS DATE) AS day, duration_ms, spans FROM traces WHERE duration_ms > 0),
+s AS (SELECT trace_id, day, duration_ms, unnest(spans) AS s FROM t),
+m AS (SELECT DISTINCT * FROM span_timings WHERE end_ms >= start_ms),
+c AS (SELECT s.trace_id, day, s.s.name AS span_name, s.s.span_type AS span_type, duration_ms, sum(end_ms - start_ms) AS ms
+      FROM s JOIN m ON m.trace_id = s.trace_id AND m.span_id = s.s.span_id
+      WHERE s.s.span_type IN ('RETRIEVER', 'CHAT_MODEL') GROUP BY ALL)
+SELECT day, span_name, span_type, count(*) AS calls, avg(ms) AS avg_span_ms, avg(ms / duration_ms) AS avg_share
+FROM c GROUP BY ALL
+"""

@@ -189,6 +189,17 @@ def financial_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return inf.totals_check(inf.parsed_replies(current))
 
 
+def financial_report_by_month(spark: SparkSession, data_dir: str, table: str = "financial_report") -> DataFrame:
+    """Write the report of extracted expenditures and profits per statement month, replacing the last one."""
+    report = inf.monthly_report(_t(spark, data_dir, "doc_files"), financial_table_rows(spark, data_dir))
+    return spark.table(session.overwrite_table(report, table))
+
+
+def extraction_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables that the extraction replies skip, invent or repeat."""
+    return inf.table_coverage(_t(spark, data_dir, "doc_cells"), financial_table_rows(spark, data_dir))
+
+
 def tables_from_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of the tables that the white space between words shows, and whether cell detection agrees."""
     words = _t(spark, data_dir, "doc_words")

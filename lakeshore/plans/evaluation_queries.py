@@ -163,3 +163,20 @@ def eval_dataset_daily_merge(spark: SparkSession, data_dir: str, table: str = "e
         records += merged.inserted
         report.append((row.batch_date, merged.inserted, merged.replaced, merged.unchanged, records))
     return spark.createDataFrame(report, "batch_date date, inserted bigint, replaced bigint, unchanged bigint, records bigint")
+
+
+def human_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluated emails that need a human reviewer, with the judges that are in doubt."""
+    return ev.review_queue(read_table(spark, data_dir, "traces"), _feedback(spark, data_dir))
+
+
+HUMAN_REVIEW_QUEUE_SQL = f"""
+WITH turned AS (SELECT run_id, trace_id, scorer FROM judge_feedback GROUP BY ALL HAVING bool_or(passed) AND NOT bool_and(passed)),
+doubts AS (SELECT run_id, trace_id, scorer, 'unjudged' AS kind FROM ({_CURRENT_SQL}) WHERE passed IS NULL
+           UNION ALL SELECT *, 'reversed' FROM turned),
+emails AS (SELECT DISTINCT trace_id, json_extract_string(outputs, '$.email') AS email FROM traces
+           WHERE json_type(outputs, '$.email') = 'VARCHAR')
+SELECT run_id, trace_id, email, coalesce(list(scorer ORDER BY scorer) FILTER (WHERE kind = 'unjudged'), []) AS unjudged,
+       coalesce(list(scorer ORDER BY scorer) FILTER (WHERE kind = 'reversed'), []) AS reversed
+FROM doubts JOIN emails USING (trace_id) GROUP BY run_id, trace_id, email
+"""

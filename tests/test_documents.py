@@ -4,12 +4,14 @@ listing, conversion, and reply parsing checked against Python's json module."""
 from __future__ import annotations
 
 import os
+import re
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from conftest import assert_same_rows, data_root
 from lakeshore import session
 from lakeshore.operators import conversion, documents as docs, inference as inf
 from lakeshore.plans import document_jobs as dj
@@ -160,6 +162,47 @@ def test_totals_check_and_current_reply(spark):
 
 def test_a_reply_with_more_than_one_value_is_unreadable(spark):
     # made-up replies
-    replies = {'{"total_profits":1}': True, '{"total_profits":1},"end"': False, '{"total_profits":1}],[1': False, '{"total_profits":1} {}': False}
+    replies = {'{"total_profits":1}': True, '{"total_profits":1,"total_profits":2}': True, '{"total_profits":1,}': False,
+               '{"total_profits":1},"end"': False, '{"total_profits":1}],[1': False, '{"total_profits":1} {}': False}
     rows = spark.createDataFrame([(r,) for r in replies], "reply string")
     assert {r.reply: r.ok for r in rows.select("reply", inf.parse_financial_reply(F.col("reply"))["parse_ok"].alias("ok")).collect()} == replies
+
+
+def _tables(folder, name):
+    return pq.read_table(os.path.join(data_root(), folder, f"{name}.parquet")).to_pylist()
+
+
+def _current_summaries(folder):
+    """(path, table index, expenditures, profits) of each table in the latest reply of each file."""
+    latest = {}
+    for r in sorted(_tables(folder, "extraction_replies"), key=lambda r: (r["replied_at"], r["reply_id"])):
+        latest[r["path"]] = parse_reply(r["reply"])
+    return [(path, *(e or (None,) * 4)[:3]) for path, (ok, _, _, summary) in latest.items() if ok for e in summary or []]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_table_coverage_of_replies(spark, folder):
+    detected = {(r["path"], r["table_index"]) for r in _tables(folder, "doc_cells")}
+    told = Counter((path, index) for path, index, *_ in _current_summaries(folder))
+    expected = [(*key, key in detected, told[key],
+                 "invented" if key not in detected else ["missing", "matched", "repeated"][min(told[key], 2)]) for key in detected | set(told)]
+    assert_same_rows(dj.extraction_coverage_check(spark, os.path.join(data_root(), folder)), expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_financial_report_by_month(spark, folder):
+    values = defaultdict(list)
+    for path, _, *sums in _current_summaries(folder):
+        values[path].append(sums)
+    months = defaultdict(list)
+    for r in _tables(folder, "doc_files"):
+        if r["error"] is None:
+            name = re.match(r"statement_([0-9]{4})_(0[1-9]|1[0-2])_", r["document"])
+            months["-".join(name.groups()) if name else None].append(values.get(r["path"], []))
+
+    def total(files, k):
+        known = [row[k] for rows in files for row in rows if row[k] is not None]
+        return sum(known) if known else None
+
+    expected = [(m, len(files), sum(map(bool, files)), total(files, 0), total(files, 1)) for m, files in months.items()]
+    assert_same_rows(dj.financial_report_by_month(spark, os.path.join(data_root(), folder)), expected)

@@ -39,6 +39,8 @@ CHECKS = [
     (assistant_queries, "trace_search", "TRACE_SEARCH_SQL"),
     (assistant_queries, "top_customers_by_traffic", "TOP_CUSTOMERS_BY_TRAFFIC_SQL"),
     (assistant_queries, "trace_error_breakdown", "TRACE_ERROR_BREAKDOWN_SQL"),
+    (assistant_queries, "trace_span_latency", "TRACE_SPAN_LATENCY_SQL"),
+    (evaluation_queries, "human_review_queue", "HUMAN_REVIEW_QUEUE_SQL"),
     (evaluation_queries, "run_metrics", "RUN_METRICS_SQL"),
     (evaluation_queries, "run_compare", "RUN_COMPARE_SQL"),
     (evaluation_queries, "run_compare_summary", "RUN_COMPARE_SUMMARY_SQL"),
