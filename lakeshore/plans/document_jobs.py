@@ -103,29 +103,29 @@ def conversion_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                                    docs.tables_markdown(files, cells, words))
 
 
-def conversion_results(spark: SparkSession, data_dir: str, resume: bool = False,
-                       table: str = RESULTS_TABLE) -> DataFrame:
+def conversion_results(spark: SparkSession, data_dir: str, table: str = RESULTS_TABLE, batches: int = 2) -> DataFrame:
     """Write the result table: one row per listed file with name, pages, Markdown, tables
-    Markdown, seconds and error.
-
-    With `resume`, files that already have a result row are skipped and only the missing rows
-    are appended, so a rerun after a stop converts nothing twice and ends with the same table.
-    Otherwise the table is overwritten."""
-    files = _t(spark, data_dir, "doc_files")
-    if resume and session.table_exists(spark, table):
-        spark.sql(f"REFRESH TABLE {session.qualified(table)}")
-        done = spark.table(session.qualified(table)).select("path")
-        files = files.join(done, "path", "left_anti")
-    elements, cells, words = (_t(spark, data_dir, n) for n in ("doc_elements", "doc_cells", "doc_words"))
-    todo = files.select("path")
-    result = docs.conversion_results(
-        files, docs.markdown(files, elements.join(todo, "path", "left_semi"), cells, words),
-        docs.tables_markdown(files, cells.join(todo, "path", "left_semi"), words.join(todo, "path", "left_semi")))
-    if resume and session.table_exists(spark, table):
-        session.append_table(result, table)
-    else:
-        session.overwrite_table(result, table)
-    spark.sql(f"REFRESH TABLE {session.qualified(table)}")
+    Markdown, seconds and error. Earlier contents are replaced once all files are done.
+
+    Files are converted in batches, whose rows are kept in a table beside it until then. A run after a stop
+    finds them there and takes only the files without a row, and those that have changed since. More `batches`
+    lose less work at a stop, but each costs some seconds."""
+    done, version = f"{table}_under_way", ["path", "length", "modified_at"]
+    for batch in range(batches):
+        files, elements, cells, words = (
+            _t(spark, data_dir, name).where(F.pmod(F.xxhash64("path"), F.lit(batches)) == batch)
+            for name in ("doc_files", "doc_elements", "doc_cells", "doc_words"))
+        if session.table_exists(spark, done):
+            files = files.join(spark.table(session.qualified(done)).select(version), version, "left_anti")
+            todo = files.select("path")
+            if todo.isEmpty():
+                continue
+            elements, cells, words = (df.join(todo, "path", "left_semi") for df in (elements, cells, words))
+        rows = docs.conversion_results(files, docs.markdown(files, elements, cells, words), docs.tables_markdown(files, cells, words))
+        session.append_table(rows.join(files.select(version), "path"), done)
+    current = spark.table(session.qualified(done)).join(_t(spark, data_dir, "doc_files").select(version), version, "left_semi")
+    session.overwrite_table(current.drop("length", "modified_at"), table)
+    session.drop_table(spark, done)
     return spark.table(session.qualified(table))
 
 

@@ -81,14 +81,26 @@ def test_markdown_keeps_texts_in_reading_order(spark, sf001):
             at = found + len(t)
 
 
-def test_conversion_results_resume(spark, sf001):
-    full = dj.conversion_results(spark, sf001, table="results_resume_test")
-    expected = sorted(tuple(r) for r in full.collect())
-    # simulate a stop: keep only part of the rows, then rerun with resume
-    part = full.filter(F.col("path") < "/landing/statements/p00/batch2")
-    session.overwrite_table(part, "results_resume_test")
-    again = dj.conversion_results(spark, sf001, resume=True, table="results_resume_test")
+def test_conversion_goes_on_after_a_stop(spark, sf001, monkeypatch):
+    expected = sorted(tuple(r) for r in dj.conversion_rows(spark, sf001).collect())
+    append, sizes = session.append_table, []
+
+    def stop_at_third(rows, name):
+        if len(sizes) == 2:
+            raise InterruptedError
+        append(rows, name)
+        sizes.append(rows.sparkSession.table(session.qualified(name)).count())
+
+    monkeypatch.setattr(session, "append_table", stop_at_third)
+    with pytest.raises(InterruptedError):
+        dj.conversion_results(spark, sf001, table="results_stop_test", batches=4)
+    converted = []
+    monkeypatch.setattr(session, "append_table", lambda rows, name: (converted.append(rows.count()), append(rows, name)))
+    again = dj.conversion_results(spark, sf001, table="results_stop_test", batches=4)
     assert sorted(tuple(r) for r in again.collect()) == expected
+    assert len(converted) == 2 and sum(converted) == len(expected) - sizes[-1]
+    # A finished job leaves nothing to go on from: the next run converts everything again.
+    assert not session.table_exists(spark, "results_stop_test_under_way")
 
 
 def test_folder_listing_keeps_hidden_and_empty_files(spark, tmp_path):

@@ -7,9 +7,11 @@ import os
 import sys
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from conftest import data_root
 from lakeshore.operators import assistant as app
 from lakeshore.operators import backends as bk
 from lakeshore.operators import evaluation as ev
@@ -168,3 +170,18 @@ def test_reports_without_feedback_are_empty(spark, tmp_path):
     for job in (eq.run_results, eq.run_compare, eq.scorer_pass_rate_by_customer,
                 eq.run_compare_confidence):
         assert job(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_run_results_attach_current_verdicts(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    feedback, traces = (pq.read_table(os.path.join(data_dir, f"{t}.parquet")).to_pylist() for t in ("judge_feedback", "traces"))
+    run = max(r["run_id"] for r in feedback)
+    current = {}
+    for r in sorted((r for r in feedback if r["run_id"] == run), key=lambda r: (r["created_at"], r["feedback_id"])):
+        current.setdefault(r["trace_id"], {})[r["scorer"]] = tuple(r[k] for k in ("scorer", "passed", "rationale", "error"))
+    expected = {t["trace_id"]: (t["inputs"], t["outputs"], t["status"], [v for _, v in sorted(current.get(t["trace_id"], {}).items())])
+                for t in traces if t["run_id"] == run}
+    rows = eq.run_results(spark, data_dir, run).collect()
+    assert len(rows) == len(expected) > 0
+    assert {r.trace_id: (r.inputs, r.outputs, r.status, [tuple(a) for a in r.assessments]) for r in rows} == expected
