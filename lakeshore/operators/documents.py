@@ -28,6 +28,12 @@ def converted_files(files: DataFrame) -> DataFrame:
     return files.filter(F.col("error").isNull())
 
 
+def join_large(left: DataFrame, right: DataFrame, on: list[str] | str, how: str = "inner") -> DataFrame:
+    """Join by shuffling both sides. Files of words and cells are often a hundredth of their rows in memory;
+    going by file size, Spark would collect large tables and send them whole to every executor."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def _grid_cells(x0: Column, y0: Column, x1: Column, y1: Column, size: float) -> Column:
     return F.flatten(F.transform(
         F.sequence(F.floor(x0 / size), F.floor(x1 / size)),
@@ -49,7 +55,7 @@ def word_cell_overlaps(words: DataFrame, cells: DataFrame, grid: float = PAGE_GR
          .select("*", F.col("_g.gx").alias("gx"), F.col("_g.gy").alias("gy")).drop("_g"))
     ix0, iy0 = F.greatest("wx0", "x0"), F.greatest("wy0", "y0")
     ix1, iy1 = F.least("wx1", "x1"), F.least("wy1", "y1")
-    return (w.join(c, ["path", "page", "gx", "gy"])
+    return (join_large(w, c, ["path", "page", "gx", "gy"])
             .filter((ix1 > ix0) & (iy1 > iy0))
             .filter((F.floor(ix0 / grid) == F.col("gx")) & (F.floor(iy0 / grid) == F.col("gy")))
             .select("path", "page", "word_id", "text", "table_index", "row_no", "col_no",
@@ -72,8 +78,7 @@ def cell_texts(cells: DataFrame, words: DataFrame, grid: float = PAGE_GRID) -> D
     '' for an empty cell, and the number of words."""
     per_cell = (assign_words(words, cells, grid).groupBy(*CELL_KEY)
                 .agg(F.array_sort(F.collect_list(F.struct("word_id", "text"))).alias("_w")))
-    return (cells.select("path", "page", *CELL_KEY[1:])
-            .join(per_cell, CELL_KEY, "left")
+    return (join_large(cells.select("path", "page", *CELL_KEY[1:]), per_cell, CELL_KEY, "left")
             .select("path", "page", "table_index", "row_no", "col_no",
                     F.coalesce(F.array_join(F.transform("_w", lambda x: x["text"]), " "), F.lit("")).alias("text"),
                     F.coalesce(F.size("_w"), F.lit(0)).cast("int").alias("n_words")))
