@@ -165,11 +165,10 @@ def table_inventory(files: DataFrame, cells: DataFrame, words: DataFrame,
         F.count_distinct("table_index").alias("n_tables"), F.count(F.lit(1)).alias("n_cells"),
         F.count_if(F.col("n_words") == 0).alias("empty_cells"))
     matched = word_cell_overlaps(words, cells, grid).select("path", "page", "word_id").distinct()
-    stray = (words.join(matched, ["path", "page", "word_id"], "left_anti")
+    stray = (join_large(words, matched, ["path", "page", "word_id"], "left_anti")
              .groupBy("path").agg(F.count(F.lit(1)).alias("stray_words")))
     zero = F.lit(0).cast("bigint")
-    return (converted_files(files).select("path")
-            .join(per_cells, "path", "left").join(stray, "path", "left")
+    return (join_large(join_large(converted_files(files).select("path"), per_cells, "path", "left"), stray, "path", "left")
             .select("path", *[F.coalesce(c, zero).alias(c) for c in
                               ("n_tables", "n_cells", "empty_cells", "stray_words")]))
 

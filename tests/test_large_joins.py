@@ -31,3 +31,7 @@ def assert_joins_shuffle(df, capsys):
 
 def test_cell_texts(spark, folder, capsys):
     assert_joins_shuffle(document_jobs.doc_table_cells(spark, folder), capsys)
+
+
+def test_table_inventory(spark, folder, capsys):
+    assert_joins_shuffle(document_jobs.doc_table_inventory(spark, folder), capsys)
