@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeshore.operators.documents import assign_words
+from lakeshore.operators.documents import assign_words, join_large
 
 BLOCK_GAP, ROW_GAP, CELL_GAP, COLUMN_GAP = 12, 3, 5, 5
 PAGE = ["path", "page"]
@@ -51,4 +51,4 @@ def compare_with_cells(found: DataFrame, words: DataFrame, cells: DataFrame) ->
     """Add `agrees`: whether one of the detected `cells` holds exactly the same words."""
     detected = (assign_words(words, cells).groupBy(*PAGE, "table_index", "row_no", "col_no")
                 .agg(F.array_sort(F.collect_list("word_id")).alias("words")).select(*PAGE, "words").distinct().withColumn("agrees", F.lit(True)))
-    return found.join(detected, [*PAGE, "words"], "left").withColumn("agrees", F.coalesce("agrees", F.lit(False)))
+    return join_large(found, detected, [*PAGE, "words"], "left").withColumn("agrees", F.coalesce("agrees", F.lit(False)))

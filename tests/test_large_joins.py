@@ -35,3 +35,7 @@ def test_cell_texts(spark, folder, capsys):
 
 def test_table_inventory(spark, folder, capsys):
     assert_joins_shuffle(document_jobs.doc_table_inventory(spark, folder), capsys)
+
+
+def test_tables_from_words(spark, folder, capsys):
+    assert_joins_shuffle(document_jobs.tables_from_words(spark, folder), capsys)
