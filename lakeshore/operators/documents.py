@@ -113,8 +113,7 @@ def tables_markdown(files: DataFrame, cells: DataFrame, words: DataFrame,
                 .agg(F.array_sort(F.collect_list(F.struct("table_index", "grid"))).alias("_t")))
     text = F.array_join(F.transform("_t", lambda t: F.concat(F.lit("Table "), t["table_index"].cast("string"),
                                                            F.lit(":\n"), t["grid"])), "\n")
-    return (converted_files(files).select("path", "document")
-            .join(per_file, "path", "left")
+    return (join_large(converted_files(files).select("path", "document"), per_file, "path", "left")
             .select("path", "document", F.coalesce(F.size("_t"), F.lit(0)).cast("int").alias("n_tables"),
                     F.coalesce(text, F.lit("")).alias("tables_markdown")))
 

@@ -39,3 +39,7 @@ def test_table_inventory(spark, folder, capsys):
 
 def test_tables_from_words(spark, folder, capsys):
     assert_joins_shuffle(document_jobs.tables_from_words(spark, folder), capsys)
+
+
+def test_tables_markdown(spark, folder, capsys):
+    assert_joins_shuffle(document_jobs.doc_tables_markdown(spark, folder), capsys)
