@@ -135,8 +135,7 @@ def markdown(files: DataFrame, elements: DataFrame, cells: DataFrame, words: Dat
     are, tables become their grids at their place; page headers and footers are left out.
     Blocks are separated by a blank line."""
     grids = table_grids(cell_texts(cells, words, grid))
-    el = (elements.join(converted_files(files).select("path"), "path", "left_semi")
-          .join(grids, ["path", "table_index"], "left"))
+    el = join_large(join_large(elements, converted_files(files).select("path"), "path", "left_semi"), grids, ["path", "table_index"], "left")
     block = _render_element(F.col("grid"))
     return (el.groupBy("path")
             .agg(F.count(F.lit(1)).alias("n_elements"),

@@ -43,3 +43,7 @@ def test_tables_from_words(spark, folder, capsys):
 
 def test_tables_markdown(spark, folder, capsys):
     assert_joins_shuffle(document_jobs.doc_tables_markdown(spark, folder), capsys)
+
+
+def test_markdown(spark, folder, capsys):
+    assert_joins_shuffle(document_jobs.doc_markdown(spark, folder), capsys)
