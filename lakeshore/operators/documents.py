@@ -147,8 +147,8 @@ def markdown(files: DataFrame, elements: DataFrame, cells: DataFrame, words: Dat
 def conversion_results(files: DataFrame, markdown_df: DataFrame, tables_df: DataFrame) -> DataFrame:
     """One row per listed file: name, pages, Markdown and tables Markdown (NULL for failed
     files), conversion seconds and error."""
-    return (files.join(markdown_df.select("path", "markdown"), "path", "left")
-            .join(tables_df.select("path", "tables_markdown"), "path", "left")
+    texts = join_large(files, markdown_df.select("path", "markdown"), "path", "left")
+    return (join_large(texts, tables_df.select("path", "tables_markdown"), "path", "left")
             .select("path", "document", "num_pages",
                     F.when(F.col("error").isNull(), F.col("markdown")).alias("full_markdown"),
                     F.when(F.col("error").isNull(), F.col("tables_markdown")).alias("tables_markdown"),

@@ -47,3 +47,7 @@ def test_tables_markdown(spark, folder, capsys):
 
 def test_markdown(spark, folder, capsys):
     assert_joins_shuffle(document_jobs.doc_markdown(spark, folder), capsys)
+
+
+def test_summary_prompts(spark, folder, capsys):
+    assert_joins_shuffle(document_jobs.summary_prompt_render(spark, folder), capsys)
