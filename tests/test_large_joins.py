@@ -51,3 +51,7 @@ def test_markdown(spark, folder, capsys):
 
 def test_summary_prompts(spark, folder, capsys):
     assert_joins_shuffle(document_jobs.summary_prompt_render(spark, folder), capsys)
+
+
+def test_financial_prompts(spark, folder, capsys):
+    assert_joins_shuffle(document_jobs.financial_prompt_render(spark, folder), capsys)
