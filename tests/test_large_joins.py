@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from lakeshore.plans import document_jobs
+from lakeshore.plans import document_jobs, model_jobs
 from lakeshore.sources.schemas import SCHEMAS
 
 ROWS = {"doc_files": {"path": "/a", "document": "a", "length": 1, "modified_at": datetime(2026, 1, 1)},
@@ -55,3 +55,8 @@ def test_summary_prompts(spark, folder, capsys):
 
 def test_financial_prompts(spark, folder, capsys):
     assert_joins_shuffle(document_jobs.financial_prompt_render(spark, folder), capsys)
+
+
+def test_summaries(spark, folder, capsys, monkeypatch):
+    monkeypatch.setattr(model_jobs, "_materialise", lambda df, _: df)
+    assert_joins_shuffle(model_jobs.doc_summarize(spark, folder), capsys)
