@@ -60,3 +60,8 @@ def test_financial_prompts(spark, folder, capsys):
 def test_summaries(spark, folder, capsys, monkeypatch):
     monkeypatch.setattr(model_jobs, "_materialise", lambda df, _: df)
     assert_joins_shuffle(model_jobs.doc_summarize(spark, folder), capsys)
+
+
+def test_extraction(spark, folder, capsys, monkeypatch):
+    monkeypatch.setattr(model_jobs, "_materialise", lambda df, _: df)
+    assert_joins_shuffle(model_jobs.financial_extraction(spark, folder), capsys)
