@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 
+from lakeshore import session
 from lakeshore.plans import document_jobs, model_jobs
 from lakeshore.sources.schemas import SCHEMAS
 
@@ -65,3 +66,22 @@ def test_summaries(spark, folder, capsys, monkeypatch):
 def test_extraction(spark, folder, capsys, monkeypatch):
     monkeypatch.setattr(model_jobs, "_materialise", lambda df, _: df)
     assert_joins_shuffle(model_jobs.financial_extraction(spark, folder), capsys)
+
+
+def written_plans(monkeypatch, capsys) -> dict[str, str]:
+    """Plans of the tables that a job writes from here on, by name."""
+    plans, write = {}, session.overwrite_table
+
+    def record(df, name, *rest):
+        df.explain()
+        plans[name] = capsys.readouterr().out
+        return write(df, name, *rest)
+
+    monkeypatch.setattr(session, "overwrite_table", record)
+    return plans
+
+
+def test_conversion_results(spark, folder, capsys, monkeypatch):
+    plans = written_plans(monkeypatch, capsys)
+    assert document_jobs.conversion_results(spark, folder, "large_results", batches=1).count() == 1
+    assert len(plans) == 2 and all("SortMergeJoin" in p and "Broadcast" not in p for p in plans.values())
