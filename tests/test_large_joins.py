@@ -85,3 +85,9 @@ def test_conversion_results(spark, folder, capsys, monkeypatch):
     plans = written_plans(monkeypatch, capsys)
     assert document_jobs.conversion_results(spark, folder, "large_results", batches=1).count() == 1
     assert len(plans) == 2 and all("SortMergeJoin" in p and "Broadcast" not in p for p in plans.values())
+
+
+def test_extraction_job(spark, folder, capsys, monkeypatch):
+    plans = written_plans(monkeypatch, capsys)
+    assert model_jobs.financial_extraction_job(spark, folder).count() == 1
+    assert "SortMergeJoin" in plans["financial_rows"] and "Broadcast" not in plans["financial_rows"]
