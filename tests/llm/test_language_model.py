@@ -55,11 +55,25 @@ def test_an_empty_table_and_one_without_training_rows(spark):
 
 def test_held_out_texts_are_likelier_than_by_word_counts_also_when_groups_train_side_by_side(spark, monkeypatch):
     monkeypatch.setattr(language_model, "START_WINDOWS", 400)
-    monkeypatch.setattr(language_model, "WINDOW_SHARE", 1.0)
     rows = [r for r in scored(spark, orderly_texts(900)).values() if r.held_out]
     assert sum(r.score for r in rows) > 0.6 * sum(r.base_score for r in rows)
 
 
+def test_attention_trains_on_every_symbol_of_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "START_WINDOWS", 20)
+    sizes = [0, 1, 46, 47, 48, 95, 96, 5000, *range(100, 400)]
+    rows = spark.createDataFrame([(i, [i % 50] * n) for i, n in enumerate(sizes)], "row bigint, ids array<int>")
+    windows, parts = language_model.training_windows(rows, np.arange(50))
+    found = windows.collect()
+    targets = Counter(np.concatenate([np.frombuffer(r.window, np.int16)[1:] for r in found]).tolist())
+    wanted = Counter({language_model.END: len(sizes)})
+    for i, n in enumerate(sizes):
+        wanted[i % 50] += n
+    del targets[-1]
+    assert targets == +wanted
+    assert {r.part for r in found} == set(range(parts)) and parts == round(len(found) / 20)
+
+
 def small_model(seed: int, symbols: int = 30):
     rng = np.random.default_rng(seed)
     prior = rng.random((symbols, symbols)).astype(np.float32)
