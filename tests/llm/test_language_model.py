@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -112,3 +113,14 @@ def test_gradients_equal_differences():
         direction = rng.normal(size=w.shape)
         moved = [attention.gradients({**weights, name: w + step * direction}, prior, inputs, targets)[0] for step in (1e-4, -1e-4)]
         assert math.isclose((moved[0] - moved[1]) / 2e-4, (found[name] * direction).sum(), rel_tol=0.02, abs_tol=1e-4), name
+
+
+def test_training_compares_no_position_with_all_symbols():
+    symbols, windows = 1024, 256
+    rng, weights, prior = small_model(4, symbols)
+    inputs, targets = rng.integers(symbols, size=(2, windows, attention.WINDOW))
+    tracemalloc.start()
+    attention.gradients(weights, prior, inputs, targets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < inputs.size * symbols * 4 / 2
