@@ -124,3 +124,16 @@ def test_training_compares_no_position_with_all_symbols():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < inputs.size * symbols * 4 / 2
+
+
+def test_long_texts_are_judged_by_all_symbols_before_without_comparing_places():
+    rng, weights, prior = small_model(5)
+    row = rng.integers(30, size=4001)
+    tracemalloc.start()
+    loss = attention.gradients(weights, prior, row[None, :-1], row[None, 1:])[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4000 * 4000
+    scores = attention.Scorer(weights, prior).score(np.tile(row, 8), np.arange(9) * len(row)).reshape(8, -1)
+    gain = scores[0, 1:] - np.log(prior[row[:-1], row[1:]])
+    assert np.allclose(scores, scores[0], atol=1e-4) and math.isclose(-gain.mean(), loss, rel_tol=1e-3)
